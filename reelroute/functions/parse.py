@@ -61,7 +61,7 @@ def to_bool(col: Column) -> Column:
 
 def to_date_ntz(col: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Date text in ``fmt`` to a zone-free timestamp at midnight; other text is NULL."""
-    parsed = F.try_to_date(col, F.lit(fmt)).cast("timestamp_ntz")
+    parsed = F.try_to_date(col, fmt).cast("timestamp_ntz")
     if fmt == "yyyy-MM-dd":
         return F.when(col.rlike(ISO_DATE), parsed)
     return parsed

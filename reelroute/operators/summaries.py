@@ -60,8 +60,8 @@ def pivot_counts(
     return df.groupBy(row_key).agg(*counts).orderBy(F.asc_nulls_first(row_key))
 
 
-def describe_exprs(value: Column, prefix: str = "", accuracy: int | None = None) -> list[Column]:
-    """Count, mean, sample deviation, min, quartiles and max of non-NULL values, as aggregates.
+def describe_named(value: Column, prefix: str = "", accuracy: int | None = None) -> list[tuple[str, Column]]:
+    """Count, mean, sample deviation, min, quartiles and max of non-NULL values, as named aggregates.
 
     With ``accuracy`` unset the quartiles are exact and interpolated (``percentile``, which keeps
     the distinct values of the group, so it suits bounded domains such as prices in cents, days
@@ -74,21 +74,26 @@ def describe_exprs(value: Column, prefix: str = "", accuracy: int | None = None)
         qs = F.percentile_approx(value, F.array(*[F.lit(q) for q in QUARTILES]), accuracy)
     n = F.count(value)
     return [
-        n.alias(f"{prefix}n"),
-        F.avg(value).alias(f"{prefix}mean"),
-        F.stddev_samp(value).alias(f"{prefix}stddev"),
-        F.min(value).cast("double").alias(f"{prefix}min"),
-        *[F.when(n > 0, F.get(qs, i)).cast("double").alias(f"{prefix}p{int(q * 100)}") for i, q in enumerate(QUARTILES)],
-        F.max(value).cast("double").alias(f"{prefix}max"),
+        (f"{prefix}n", n),
+        (f"{prefix}mean", F.avg(value)),
+        (f"{prefix}stddev", F.stddev_samp(value)),
+        (f"{prefix}min", F.min(value).cast("double")),
+        *[(f"{prefix}p{int(q * 100)}", F.when(n > 0, F.get(qs, i)).cast("double")) for i, q in enumerate(QUARTILES)],
+        (f"{prefix}max", F.max(value).cast("double")),
     ]
 
 
-def median_split(value: Column, flag: Column) -> list[Column]:
+def describe_exprs(value: Column, prefix: str = "", accuracy: int | None = None) -> list[Column]:
+    """``describe_named`` as aliased aggregate columns."""
+    return [c.alias(name) for name, c in describe_named(value, prefix, accuracy)]
+
+
+def median_split(value: Column, flag: Column) -> list[tuple[str, Column]]:
     """Exact medians of ``value`` where ``flag`` is true and where it is false, and their difference."""
     med_true = F.median(F.when(flag, value))
     med_false = F.median(F.when(~flag, value))
     return [
-        med_true.alias("median_true"),
-        med_false.alias("median_false"),
-        (med_true - med_false).alias("difference"),
+        ("median_true", med_true),
+        ("median_false", med_false),
+        ("difference", med_true - med_false),
     ]
