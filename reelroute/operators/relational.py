@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelroute.session import checkpoint_root
+
 _PART = "__part"
 _POS = "__pos"
 
@@ -21,6 +23,7 @@ def with_row_index(df: DataFrame, order_by: Sequence[str | Column], index_col: s
     checkpoint folder) so positions and counts come from one materialisation, whatever adaptive
     execution does to the partitioning later. ``order_by`` must be a total order.
     """
+    checkpoint_root(df.sparkSession)
     keys = list(order_by)
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = (

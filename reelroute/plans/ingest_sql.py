@@ -106,3 +106,5 @@ SELECT r.fetch_order, r.imdbid, l.title, l.year, l.rating, l.dubious, l.id, l.su
 FROM last_rows r LEFT JOIN latest l ON l.k = r.imdbid
 ORDER BY r.fetch_order"""
 )
+
+RESUMABLE_RESPONSE_INGEST_SQL = "SELECT response_id, endpoint, requested_imdbid, fetched_at, http_status, body FROM score_responses"

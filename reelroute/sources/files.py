@@ -94,7 +94,9 @@ def write_sorted_lines(
     ordered.write.text(path)
 
 
-def land_in_batches(df: DataFrame, path: str, rows_per_file: int, order_by: Sequence[str]) -> None:
+def land_in_batches(
+    df: DataFrame, path: str, rows_per_file: int, order_by: Sequence[str], mode: str = "errorifexists"
+) -> None:
     """Write ``df`` as Parquet files of at most ``rows_per_file`` rows, each a run of ``order_by``.
 
     A stream that reads one file per trigger then takes at most ``rows_per_file`` rows per batch.
@@ -102,6 +104,7 @@ def land_in_batches(df: DataFrame, path: str, rows_per_file: int, order_by: Sequ
     (
         df.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
-        .write.option("maxRecordsPerFile", rows_per_file)
+        .write.mode(mode)
+        .option("maxRecordsPerFile", rows_per_file)
         .parquet(path)
     )
