@@ -22,8 +22,14 @@ CLEAN_COLUMNS = ("title", "year", "score", "dubious", "imdb_id", "year_submitted
 
 
 def with_fields(lines: DataFrame, line_col: str = "line", out_col: str = "fields") -> DataFrame:
-    """Add the quote-aware split of ``line_col`` as an array column."""
-    return lines.withColumn(out_col, split_fields(F.col(line_col)))
+    """Add the quote-aware split of ``line_col`` as an array column, computed once per line.
+
+    The split is produced by exploding a one-element array. A generated column is a plan
+    boundary, so the validation predicates that read the fields several times refer to the
+    computed array instead of each re-running the split (a plain projection would be inlined
+    into every predicate when the filter is pushed below it).
+    """
+    return lines.select("*", F.explode(F.array(split_fields(F.col(line_col)))).alias(out_col))
 
 
 def field(fields: str | Column, i: int) -> Column:
