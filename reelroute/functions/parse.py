@@ -21,7 +21,7 @@ NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Clock-style duration: optional "N days " prefix, hours, minutes, optional seconds with fraction.
-CLOCK_DURATION = r"^\s*(?:([0-9]+) days?,? +)?([0-9]+):([0-9]{1,2})(?::([0-9]{1,2}(?:\.[0-9]+)?))?\s*$"
+CLOCK_DURATION = r"^ *(?:[0-9]+ days?,? +)?[0-9]+:[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)? *$"
 
 
 def digits_to_int(col: Column) -> Column:
@@ -75,15 +75,14 @@ def days_between(start: Column, end: Column) -> Column:
 def duration_seconds(col: Column) -> Column:
     """Clock-style duration text (``[D days ]h:mm[:ss[.fff]]``) to seconds.
 
-    Text without a colon, such as ISO ``PT2H29M`` or ``2h 29m``, is NULL.
+    Text without a colon, such as ISO ``PT2H29M`` or ``2h 29m``, is NULL. One pattern match
+    validates the text; the parts then come from plain splits on spaces and colons.
     """
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, CLOCK_DURATION, i)
-
-    days = F.coalesce(F.nullif(part(1), F.lit("")).try_cast("double"), F.lit(0.0))
-    secs = F.coalesce(F.nullif(part(4), F.lit("")).try_cast("double"), F.lit(0.0))
-    total = days * 86400 + part(2).try_cast("double") * 3600 + part(3).try_cast("double") * 60 + secs
+    text = F.trim(col)
+    days = F.when(F.instr(text, " ") > 0, F.substring_index(text, " ", 1).try_cast("double")).otherwise(F.lit(0.0))
+    clock = F.split(F.substring_index(text, " ", -1), ":")
+    secs = F.coalesce(F.get(clock, 2).try_cast("double"), F.lit(0.0))
+    total = days * 86400 + F.get(clock, 0).try_cast("double") * 3600 + F.get(clock, 1).try_cast("double") * 60 + secs
     return F.when(col.rlike(CLOCK_DURATION), total)
 
 

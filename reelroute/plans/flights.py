@@ -224,10 +224,12 @@ def _table_figures(df: DataFrame, section: str, subject_col: str | None, metrics
 def quality_report(raw: DataFrame) -> DataFrame:
     """The nine-part audit as ``(section, metric, subject, value)`` rows.
 
-    Route concentration is attached first, so missingness covers ``hhi`` and ``market_type``.
-    All scalar checks share one aggregate pass; the distinct-key count, the cabin medians, the
-    route classes and the two-pass outlier fences are separate branches. Checks whose columns
-    are absent contribute nothing.
+    Route concentration is attached first and the scalar checks, missingness included, share
+    one aggregate pass over the attached table, so missingness covers ``hhi`` and
+    ``market_type``. The distinct-key count, the cabin medians, the route classes and the
+    two-pass outlier fences are separate branches; they read only raw columns, and the left
+    join keeps every raw row once, so they skip the join. Checks whose columns are absent
+    contribute nothing.
     """
     attached = with_market(raw)
     labels: list[tuple[str, str, str | None, Column]] = []
@@ -238,17 +240,17 @@ def quality_report(raw: DataFrame) -> DataFrame:
             aggs.append(fig.value.alias(alias))
             labels.append((section, fig.metric, fig.subject, F.col(alias)))
     parts = [_long(attached.agg(*aggs), labels)] if aggs else []
-    dup = q.duplicate_figures(attached)
+    dup = q.duplicate_figures(raw)
     if dup:
-        dup_wide = attached.agg(*[f.value.alias(f.metric) for f in dup])
+        dup_wide = raw.agg(*[f.value.alias(f.metric) for f in dup])
         parts.append(_table_figures(dup_wide, "duplicate_leg_check", None, [f.metric for f in dup]))
-    if "segmentsCabinCode" in attached.columns and "totalFare" in attached.columns:
-        parts.append(_table_figures(cabin_ladder(attached), "cabin_ladder", "cabin_code", ["median_fare"]))
-    if all(c in attached.columns for c in (*MARKET, CARRIER)):
-        routes = market_structure(attached)
+    if "segmentsCabinCode" in raw.columns and "totalFare" in raw.columns:
+        parts.append(_table_figures(cabin_ladder(raw), "cabin_ladder", "cabin_code", ["median_fare"]))
+    if all(c in raw.columns for c in (*MARKET, CARRIER)):
+        routes = market_structure(raw)
         parts.append(_table_figures(market_type_distribution(routes), "market_type_distribution", "market_type", ["route_pct"]))
-    if "totalFare" in attached.columns:
-        parts.append(_table_figures(price_outliers(attached), "price_outliers", None, ["low", "high", "outliers"]))
+    if "totalFare" in raw.columns:
+        parts.append(_table_figures(price_outliers(raw), "price_outliers", None, ["low", "high", "outliers"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
