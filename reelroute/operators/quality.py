@@ -17,7 +17,8 @@ from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZTyp
 
 from reelroute.functions.lists import count_elements, first_element, last_element, list_sum
 from reelroute.functions.parse import days_between, duration_seconds, nan_to_null, to_bool, to_date_ntz, to_number
-from reelroute.operators.summaries import describe_named, median_split
+from reelroute.operators.quantiles import quantile_struct, quantile_table
+from reelroute.operators.summaries import QUARTILES, describe_order, median_gap, moment_stats, quartile_names
 
 FLAG_COLS = ("isBasicEconomy", "isRefundable", "isNonStop")
 SEGMENT_COLS = (
@@ -102,12 +103,25 @@ def flag_figures(df: DataFrame, cols: Sequence[str] = FLAG_COLS) -> list[Figure]
     return [Figure("invalid_count", c, F.count_if(to_bool(F.col(c)).isNull())) for c in cols if c in df.columns]
 
 
+def with_quartiles(df: DataFrame, figures: Sequence[Figure], value: Column, prefix: str) -> DataFrame:
+    """The figures' one-row result with exact quartiles of ``value`` placed in summary order."""
+    base = run_figures(df, figures)
+    names = quartile_names(prefix)
+    qs = quantile_struct(df, value, QUARTILES, names)
+    summary = describe_order(prefix)
+    rest = [f.metric for f in figures if f.metric not in summary]
+    return base.select(*[qs[n].alias(n) if n in names else F.col(n) for n in summary + rest])
+
+
 def seats_figures(df: DataFrame, col: str = "seatsRemaining") -> list[Figure]:
-    """Summary of seats remaining plus negative and fractional counts (NULLs in neither)."""
+    """Summary of seats remaining (quartiles aside) plus negative and fractional counts.
+
+    NULLs count in neither; the quartiles come from ``with_quartiles``.
+    """
     if not _has(df, col):
         return []
     seats = numeric(df, col)
-    summary = [Figure(name, None, c) for name, c in describe_named(seats, "seats_")]
+    summary = [Figure(name, None, c) for name, c in moment_stats(seats, "seats_")]
     return summary + [
         Figure("negative", None, F.count_if(seats < 0)),
         Figure("non_integer", None, F.count_if(seats % 1 != 0)),
@@ -126,14 +140,19 @@ def date_figures(df: DataFrame, search: str = "searchDate", flight: str = "fligh
     ]
 
 
+def lead_days(df: DataFrame, search: str = "searchDate", flight: str = "flightDate") -> Column:
+    """Whole days from search to flight, NULL when either date does not parse."""
+    return days_between(date_value(df, search), date_value(df, flight))
+
+
 def booking_window_figures(
     df: DataFrame, search: str = "searchDate", flight: str = "flightDate", max_days: int = MAX_LEAD_DAYS
 ) -> list[Figure]:
-    """Summary of whole days from search to flight, with counts below 0 and above ``max_days``."""
+    """Summary of whole days from search to flight (quartiles aside), counts below 0 and above ``max_days``."""
     if not _has(df, search, flight):
         return []
-    lead = days_between(date_value(df, search), date_value(df, flight))
-    summary = [Figure(name, None, c) for name, c in describe_named(lead, "lead_")]
+    lead = lead_days(df, search, flight)
+    summary = [Figure(name, None, c) for name, c in moment_stats(lead, "lead_")]
     return summary + [
         Figure("negative", None, F.count_if(lead < 0)),
         Figure(f"over_{max_days}", None, F.count_if(lead > max_days)),
@@ -210,11 +229,11 @@ def distance_figures(
     return _reconcile(numeric(df, total), list_sum(F.col(parts)), tol)
 
 
-def median_gap_figures(df: DataFrame, value: str, flag: str) -> list[Figure]:
+def median_gap_table(df: DataFrame, value: str, flag: str) -> DataFrame | None:
     """Exact medians of ``value`` on the true and false sides of ``flag`` and their difference."""
     if not _has(df, value, flag):
-        return []
-    return [Figure(name, None, c) for name, c in median_split(numeric(df, value), to_bool(F.col(flag)))]
+        return None
+    return median_gap(df, numeric(df, value), to_bool(F.col(flag)))
 
 
 def missing_figures(df: DataFrame) -> list[Figure]:
@@ -250,12 +269,17 @@ def figures_by_subject(df: DataFrame, figures: Sequence[Figure], subject_name: s
 def median_by_group(df: DataFrame, value: str, group: str, name: str = "median_fare", accuracy: int | None = None) -> DataFrame:
     """Median of ``value`` per non-NULL ``group`` value, cheapest first, NULL medians last.
 
-    Exact and interpolated by default; with ``accuracy`` a sketch whose rank error is at most
-    m / accuracy for a group of m values.
+    Exact and interpolated by default (from a per-group value histogram); with ``accuracy`` a
+    sketch whose rank error is at most m / accuracy for a group of m values.
     """
     x = numeric(df, value)
-    med = F.median(x) if accuracy is None else F.percentile_approx(x, 0.5, accuracy).cast("double")
-    out = df.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("cabin_code")).agg(med.alias(name))
+    keyed = df.where(F.col(group).isNotNull()).select(F.col(group).alias("cabin_code"), x.alias("__x"))
+    groups = keyed.select("cabin_code").distinct()
+    if accuracy is None:
+        med = quantile_table(keyed, F.col("__x"), [0.5], [name], by=["cabin_code"])
+    else:
+        med = keyed.groupBy("cabin_code").agg(F.percentile_approx("__x", 0.5, accuracy).cast("double").alias(name))
+    out = groups.join(med, "cabin_code", "left") if accuracy is None else med
     return out.orderBy(F.asc_nulls_last(name), F.asc("cabin_code"))
 
 
@@ -266,9 +290,11 @@ def fence_outliers(df: DataFrame, value: str, k: float = FENCE_IQRS, accuracy: i
     count always agrees with the fences returned; no join is needed.
     """
     x = numeric(df, value)
-    probs = F.array(F.lit(0.25), F.lit(0.75))
-    qs = F.percentile(x, probs) if accuracy is None else F.percentile_approx(x, probs, accuracy)
-    q = df.agg(qs.alias("q")).select(F.get("q", 0).cast("double").alias("q1"), F.get("q", 1).cast("double").alias("q3"))
+    if accuracy is None:
+        q = quantile_table(df, x, [0.25, 0.75], ["q1", "q3"])
+    else:
+        qs = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), accuracy)
+        q = df.agg(qs.alias("q")).select(F.get("q", 0).cast("double").alias("q1"), F.get("q", 1).cast("double").alias("q3"))
     bounds = q.select(
         F.struct(
             (F.col("q1") - (F.col("q3") - F.col("q1")) * k).alias("low"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelroute.operators.quantiles import quantile_struct, quantile_table
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -60,40 +62,56 @@ def pivot_counts(
     return df.groupBy(row_key).agg(*counts).orderBy(F.asc_nulls_first(row_key))
 
 
-def describe_named(value: Column, prefix: str = "", accuracy: int | None = None) -> list[tuple[str, Column]]:
-    """Count, mean, sample deviation, min, quartiles and max of non-NULL values, as named aggregates.
-
-    With ``accuracy`` unset the quartiles are exact and interpolated (``percentile``, which keeps
-    the distinct values of the group, so it suits bounded domains such as prices in cents, days
-    or seat counts). With ``accuracy`` they come from the mergeable quantile sketch, whose rank
-    error is at most n / accuracy.
-    """
-    if accuracy is None:
-        qs = F.percentile(value, F.array(*[F.lit(q) for q in QUARTILES]))
-    else:
-        qs = F.percentile_approx(value, F.array(*[F.lit(q) for q in QUARTILES]), accuracy)
-    n = F.count(value)
+def moment_stats(value: Column, prefix: str = "") -> list[tuple[str, Column]]:
+    """Count, mean, sample deviation, min and max of non-NULL values, as named aggregates."""
     return [
-        (f"{prefix}n", n),
+        (f"{prefix}n", F.count(value)),
         (f"{prefix}mean", F.avg(value)),
         (f"{prefix}stddev", F.stddev_samp(value)),
         (f"{prefix}min", F.min(value).cast("double")),
-        *[(f"{prefix}p{int(q * 100)}", F.when(n > 0, F.get(qs, i)).cast("double")) for i, q in enumerate(QUARTILES)],
         (f"{prefix}max", F.max(value).cast("double")),
     ]
 
 
-def describe_exprs(value: Column, prefix: str = "", accuracy: int | None = None) -> list[Column]:
-    """``describe_named`` as aliased aggregate columns."""
-    return [c.alias(name) for name, c in describe_named(value, prefix, accuracy)]
+def quartile_names(prefix: str = "") -> list[str]:
+    return [f"{prefix}p{int(q * 100)}" for q in QUARTILES]
 
 
-def median_split(value: Column, flag: Column) -> list[tuple[str, Column]]:
-    """Exact medians of ``value`` where ``flag`` is true and where it is false, and their difference."""
-    med_true = F.median(F.when(flag, value))
-    med_false = F.median(F.when(~flag, value))
-    return [
-        ("median_true", med_true),
-        ("median_false", med_false),
-        ("difference", med_true - med_false),
-    ]
+def describe_order(prefix: str = "") -> list[str]:
+    return [f"{prefix}n", f"{prefix}mean", f"{prefix}stddev", f"{prefix}min", *quartile_names(prefix), f"{prefix}max"]
+
+
+def sketch_quartiles(value: Column, prefix: str, accuracy: int) -> list[tuple[str, Column]]:
+    """Quartiles from the mergeable quantile sketch: rank error at most n / accuracy."""
+    qs = F.percentile_approx(value, F.array(*[F.lit(q) for q in QUARTILES]), accuracy)
+    return [(name, F.get(qs, i).cast("double")) for i, name in enumerate(quartile_names(prefix))]
+
+
+def describe(df: DataFrame, value: Column, prefix: str = "", accuracy: int | None = None) -> DataFrame:
+    """One row: count, mean, sample deviation, min, quartiles and max of non-NULL values.
+
+    Exact interpolated quartiles come from a value histogram (see ``quantiles``); with
+    ``accuracy`` they come from the quantile sketch in the same aggregate pass.
+    """
+    named = dict(moment_stats(value, prefix))
+    if accuracy is not None:
+        named.update(sketch_quartiles(value, prefix, accuracy))
+        return df.agg(*[named[n].alias(n) for n in describe_order(prefix)])
+    stats = df.agg(*[c.alias(n) for n, c in named.items()])
+    qs = quantile_struct(df, value, QUARTILES, quartile_names(prefix))
+    cols = {n: F.col(n) for n in named} | {n: qs[n] for n in quartile_names(prefix)}
+    return stats.select(*[cols[n].alias(n) for n in describe_order(prefix)])
+
+
+def median_gap(df: DataFrame, value: Column, flag: Column) -> DataFrame:
+    """Exact medians of ``value`` where ``flag`` is true and where it is false, and their difference.
+
+    Rows whose flag is NULL belong to neither side; an empty side gives NULL.
+    """
+    sides = df.select(flag.alias("__flag"), value.alias("__x"))
+    med = quantile_table(sides, F.col("__x"), [0.5], ["__median"], by=["__flag"])
+    both = med.agg(
+        F.max(F.when(F.col("__flag"), F.col("__median"))).alias("median_true"),
+        F.max(F.when(~F.col("__flag"), F.col("__median"))).alias("median_false"),
+    )
+    return both.withColumn("difference", F.col("median_true") - F.col("median_false"))

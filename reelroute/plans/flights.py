@@ -16,7 +16,7 @@ from reelroute.functions.parse import duration_seconds, to_bool
 from reelroute.operators import quality as q
 from reelroute.operators.concentration import class_distribution, firm_counts, hhi, market_share
 from reelroute.operators.relational import attach, top_rows
-from reelroute.operators.summaries import describe_named
+from reelroute.operators.summaries import QUARTILES, describe, quartile_names
 from reelroute.sources.files import read_table
 
 MARKET = ("startingAirport", "destinationAirport")
@@ -111,7 +111,7 @@ def flag_check(raw: DataFrame) -> DataFrame:
 
 
 def seats_check(raw: DataFrame) -> DataFrame:
-    return q.run_figures(raw, q.seats_figures(raw))
+    return q.with_quartiles(raw, q.seats_figures(raw), q.numeric(raw, "seatsRemaining"), "seats_")
 
 
 def date_check(raw: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def date_check(raw: DataFrame) -> DataFrame:
 
 
 def booking_window_check(raw: DataFrame) -> DataFrame:
-    return q.run_figures(raw, q.booking_window_figures(raw))
+    return q.with_quartiles(raw, q.booking_window_figures(raw), q.lead_days(raw), "lead_")
 
 
 def leg_count_check(raw: DataFrame) -> DataFrame:
@@ -143,11 +143,11 @@ def distance_check(raw: DataFrame, tol: float = q.TOLERANCE) -> DataFrame:
 
 
 def refundable_uplift(raw: DataFrame) -> DataFrame:
-    return q.run_figures(raw, q.median_gap_figures(raw, "totalFare", "isRefundable"))
+    return q.median_gap_table(raw, "totalFare", "isRefundable")
 
 
 def nonstop_premium(raw: DataFrame) -> DataFrame:
-    return q.run_figures(raw, q.median_gap_figures(raw, "totalFare", "isNonStop"))
+    return q.median_gap_table(raw, "totalFare", "isNonStop")
 
 
 def cabin_ladder(raw: DataFrame, accuracy: int | None = None) -> DataFrame:
@@ -173,13 +173,13 @@ def price_outliers(raw: DataFrame, k: float = q.FENCE_IQRS, accuracy: int | None
 
 
 def describe_total_fare(raw: DataFrame, accuracy: int | None = None) -> DataFrame:
-    fare = q.numeric(raw, "totalFare")
-    return raw.agg(*[c.alias(name) for name, c in describe_named(fare, "", accuracy)])
+    return describe(raw, q.numeric(raw, "totalFare"), "", accuracy)
 
 
 # ---------------------------------------------------------------- the whole audit
 
-# Scalar checks fused into one aggregate pass over the attached table, in report order.
+# Scalar checks fused into one aggregate pass over the attached table, in report order; their
+# quartiles and medians come from separate histogram branches.
 SCALAR_CHECKS: tuple[tuple[str, Callable[[DataFrame], list[q.Figure]]], ...] = (
     ("fare_check", q.fare_figures),
     ("flag_check", q.flag_figures),
@@ -191,8 +191,6 @@ SCALAR_CHECKS: tuple[tuple[str, Callable[[DataFrame], list[q.Figure]]], ...] = (
     ("nonstop_check", q.nonstop_figures),
     ("duration_check", q.duration_figures),
     ("distance_check", q.distance_figures),
-    ("refundable_uplift", lambda df: q.median_gap_figures(df, "totalFare", "isRefundable")),
-    ("nonstop_premium", lambda df: q.median_gap_figures(df, "totalFare", "isNonStop")),
     ("missingness", q.missing_figures),
 )
 
@@ -240,6 +238,16 @@ def quality_report(raw: DataFrame) -> DataFrame:
             aggs.append(fig.value.alias(alias))
             labels.append((section, fig.metric, fig.subject, F.col(alias)))
     parts = [_long(attached.agg(*aggs), labels)] if aggs else []
+    if "seatsRemaining" in raw.columns:
+        seats = q.quantile_table(raw, q.numeric(raw, "seatsRemaining"), QUARTILES, quartile_names("seats_"))
+        parts.append(_table_figures(seats, "seats_check", None, quartile_names("seats_")))
+    if "searchDate" in raw.columns and "flightDate" in raw.columns:
+        lead = q.quantile_table(raw, q.lead_days(raw), QUARTILES, quartile_names("lead_"))
+        parts.append(_table_figures(lead, "booking_window_check", None, quartile_names("lead_")))
+    for section, flag in (("refundable_uplift", "isRefundable"), ("nonstop_premium", "isNonStop")):
+        gap = q.median_gap_table(raw, "totalFare", flag)
+        if gap is not None:
+            parts.append(_table_figures(gap, section, None, ["median_true", "median_false", "difference"]))
     dup = q.duplicate_figures(raw)
     if dup:
         dup_wide = raw.agg(*[f.value.alias(f.metric) for f in dup])

@@ -25,11 +25,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-def local_session(cores: str = "*", app: str = "reelroute") -> SparkSession:
-    """A local session with settings suited to this library's jobs."""
+def local_session(cores: str | None = "*", app: str = "reelroute") -> SparkSession:
+    """A session with settings suited to this library's jobs.
+
+    ``cores`` runs locally on that many cores (``*`` for all); ``None`` keeps the master that
+    ``spark-submit`` or the cluster defaults configure.
+    """
+    builder = SparkSession.builder if cores is None else SparkSession.builder.master(f"local[{cores}]")
     return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
+        builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -59,6 +59,16 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``(file_name, line)``, for the cleaning pipeline over raw files.
+
+    The file name comes from the scan's file metadata; a file is split across tasks like any
+    text input, so line order within a file is not kept (the cleaning does not need it).
+    """
+    df = spark.read.text(path)
+    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
 def json_scan(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True) -> DataFrame:
     """A folder of saved JSON documents read with a declared schema."""
     return spark.read.schema(schema).option("multiLine", multiline).json(path)
