@@ -274,28 +274,20 @@ def median_by_group(df: DataFrame, value: str, group: str, name: str = "median_f
     """
     x = numeric(df, value)
     keyed = df.where(F.col(group).isNotNull()).select(F.col(group).alias("cabin_code"), x.alias("__x"))
-    groups = keyed.select("cabin_code").distinct()
     if accuracy is None:
         med = quantile_table(keyed, F.col("__x"), [0.5], [name], by=["cabin_code"])
     else:
         med = keyed.groupBy("cabin_code").agg(F.percentile_approx("__x", 0.5, accuracy).cast("double").alias(name))
-    out = groups.join(med, "cabin_code", "left") if accuracy is None else med
-    return out.orderBy(F.asc_nulls_last(name), F.asc("cabin_code"))
+    return med.orderBy(F.asc_nulls_last(name), F.asc("cabin_code"))
 
 
-def fence_outliers(df: DataFrame, value: str, k: float = FENCE_IQRS, accuracy: int | None = None) -> DataFrame:
-    """Fences ``k`` interquartile ranges beyond the quartiles and the count strictly outside.
+def fences_from_quartiles(df: DataFrame, x: Column, quartiles: DataFrame, k: float = FENCE_IQRS) -> DataFrame:
+    """Fences ``k`` interquartile ranges beyond one-row ``q1``/``q3`` and the count strictly outside.
 
     The fences are a one-row scalar subquery evaluated once and shared by the count, so the
     count always agrees with the fences returned; no join is needed.
     """
-    x = numeric(df, value)
-    if accuracy is None:
-        q = quantile_table(df, x, [0.25, 0.75], ["q1", "q3"])
-    else:
-        qs = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), accuracy)
-        q = df.agg(qs.alias("q")).select(F.get("q", 0).cast("double").alias("q1"), F.get("q", 1).cast("double").alias("q3"))
-    bounds = q.select(
+    bounds = quartiles.select(
         F.struct(
             (F.col("q1") - (F.col("q3") - F.col("q1")) * k).alias("low"),
             (F.col("q3") + (F.col("q3") - F.col("q1")) * k).alias("high"),
@@ -303,3 +295,17 @@ def fence_outliers(df: DataFrame, value: str, k: float = FENCE_IQRS, accuracy: i
     ).scalar()
     counted = df.agg(F.count_if((x < bounds["low"]) | (x > bounds["high"])).alias("outliers"))
     return counted.select(bounds["low"].alias("low"), bounds["high"].alias("high"), "outliers")
+
+
+def fence_outliers(df: DataFrame, value: str, k: float = FENCE_IQRS, accuracy: int | None = None) -> DataFrame:
+    """Fences ``k`` interquartile ranges beyond the total-fare quartiles and the count outside.
+
+    Exact quartiles come from a value histogram; with ``accuracy`` from the quantile sketch.
+    """
+    x = numeric(df, value)
+    if accuracy is None:
+        quart = quantile_table(df, x, [0.25, 0.75], ["q1", "q3"])
+    else:
+        qs = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), accuracy)
+        quart = df.agg(qs.alias("q")).select(F.get("q", 0).cast("double").alias("q1"), F.get("q", 1).cast("double").alias("q3"))
+    return fences_from_quartiles(df, x, quart, k)

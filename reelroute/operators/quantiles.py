@@ -25,14 +25,15 @@ def quantile_table(
 ) -> DataFrame:
     """Per group of ``by`` (or one row overall), one column per probability.
 
-    NULL values are ignored; a group without values does not appear, and with no ``by`` the
-    single row holds NULLs.
+    NULL values are ignored: a group whose values are all NULL appears with NULL quantiles, and
+    with no ``by`` the single row holds NULLs when there is no value at all.
     """
     keys = [F.col(f"`{b}`") for b in by]
-    values = df.select(*keys, value.cast("double").alias(_V)).where(F.col(_V).isNotNull())
-    hist = values.groupBy(*keys, F.col(_V)).agg(F.count(F.lit(1)).alias(_C))
+    values = df.select(*keys, value.cast("double").alias(_V))
+    hist = values.groupBy(*keys, F.col(_V)).agg(F.count(F.lit(1)).alias("__rows"))
+    hist = hist.withColumn(_C, F.when(F.col(_V).isNotNull(), F.col("__rows")).otherwise(F.lit(0)))
     group = Window.partitionBy(*keys)
-    running = group.orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = group.orderBy(F.asc_nulls_first(_V)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn(_CUM, F.sum(_C).over(running)).withColumn(_N, F.sum(_C).over(group))
     start = F.col(_CUM) - F.col(_C)
     aggs = []
@@ -46,6 +47,23 @@ def quantile_table(
     return hist.groupBy(*keys).agg(*aggs)
 
 
+def stacked_series(df: DataFrame, series: Sequence[tuple[str, Column, Column | None]]) -> DataFrame:
+    """Rows ``(series, subject, value)``: each input row once per named series.
+
+    Lets one histogram pass compute the quantiles of several measures, each optionally split by
+    a subject (a flag, a cabin): ``quantile_table(stacked, F.col("value"), ..., by=["series", "subject"])``.
+    """
+    items = [
+        F.struct(
+            F.lit(name).alias("series"),
+            (F.lit(None) if key is None else key).cast("string").alias("subject"),
+            value.cast("double").alias("value"),
+        )
+        for name, value, key in series
+    ]
+    return df.select(F.inline(F.array(*items)))
+
+
 def quantile_struct(df: DataFrame, value: Column, probs: Sequence[float], names: Sequence[str]) -> Column:
     """The overall quantiles as one struct-valued scalar subquery (evaluated once, reused)."""
     row = quantile_table(df, value, probs, names)

@@ -15,6 +15,7 @@ from reelroute.functions.lists import count_elements
 from reelroute.functions.parse import duration_seconds, to_bool
 from reelroute.operators import quality as q
 from reelroute.operators.concentration import class_distribution, firm_counts, hhi, market_share
+from reelroute.operators.quantiles import quantile_table, stacked_series
 from reelroute.operators.relational import attach, top_rows
 from reelroute.operators.summaries import QUARTILES, describe, quartile_names
 from reelroute.sources.files import read_table
@@ -219,6 +220,53 @@ def _table_figures(df: DataFrame, section: str, subject_col: str | None, metrics
     return df.select(F.inline(F.array(*labels)))
 
 
+def _quantile_sections(raw: DataFrame) -> list[DataFrame]:
+    """Quartiles, medians and fences of the audit from one histogram pass over stacked series."""
+    fare = q.numeric(raw, "totalFare") if "totalFare" in raw.columns else None
+    series: list[tuple[str, Column, Column | None]] = []
+    if "seatsRemaining" in raw.columns:
+        series.append(("seats_check", q.numeric(raw, "seatsRemaining"), None))
+    if "searchDate" in raw.columns and "flightDate" in raw.columns:
+        series.append(("booking_window_check", q.lead_days(raw), None))
+    if fare is not None:
+        for section, flag in (("refundable_uplift", "isRefundable"), ("nonstop_premium", "isNonStop")):
+            if flag in raw.columns:
+                series.append((section, fare, to_bool(F.col(flag))))
+        if "segmentsCabinCode" in raw.columns:
+            series.append(("cabin_ladder", fare, F.col("segmentsCabinCode")))
+        series.append(("price_outliers", fare, None))
+    if not series:
+        return []
+    table = quantile_table(stacked_series(raw, series), F.col("value"), QUARTILES, ["q25", "q50", "q75"], by=["series", "subject"])
+    sections = {name for name, _, _ in series}
+    out: list[DataFrame] = []
+
+    def of(section: str) -> DataFrame:
+        return table.where(F.col("series") == section)
+
+    for section, prefix in (("seats_check", "seats_"), ("booking_window_check", "lead_")):
+        if section in sections:
+            row = of(section).agg(*[F.max(c).alias(n) for c, n in zip(("q25", "q50", "q75"), quartile_names(prefix))])
+            out.append(_table_figures(row, section, None, quartile_names(prefix)))
+    for section in ("refundable_uplift", "nonstop_premium"):
+        if section in sections:
+            row = of(section).agg(
+                F.max(F.when(F.col("subject") == "true", F.col("q50"))).alias("median_true"),
+                F.max(F.when(F.col("subject") == "false", F.col("q50"))).alias("median_false"),
+            ).withColumn("difference", F.col("median_true") - F.col("median_false"))
+            out.append(_table_figures(row, section, None, ["median_true", "median_false", "difference"]))
+    if "cabin_ladder" in sections:
+        cabins = of("cabin_ladder").where(F.col("subject").isNotNull()).select(
+            F.col("subject").alias("cabin_code"), F.col("q50").alias("median_fare")
+        )
+        out.append(_table_figures(cabins, "cabin_ladder", "cabin_code", ["median_fare"]))
+    if "price_outliers" in sections:
+        quart = of("price_outliers").agg(F.max("q25").alias("q1"), F.max("q75").alias("q3"))
+        fences = q.fences_from_quartiles(raw, fare, quart)
+        out.append(_table_figures(fences, "price_outliers", None, ["low", "high", "outliers"]))
+    return out
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """The nine-part audit as ``(section, metric, subject, value)`` rows.
 
@@ -238,27 +286,14 @@ def quality_report(raw: DataFrame) -> DataFrame:
             aggs.append(fig.value.alias(alias))
             labels.append((section, fig.metric, fig.subject, F.col(alias)))
     parts = [_long(attached.agg(*aggs), labels)] if aggs else []
-    if "seatsRemaining" in raw.columns:
-        seats = q.quantile_table(raw, q.numeric(raw, "seatsRemaining"), QUARTILES, quartile_names("seats_"))
-        parts.append(_table_figures(seats, "seats_check", None, quartile_names("seats_")))
-    if "searchDate" in raw.columns and "flightDate" in raw.columns:
-        lead = q.quantile_table(raw, q.lead_days(raw), QUARTILES, quartile_names("lead_"))
-        parts.append(_table_figures(lead, "booking_window_check", None, quartile_names("lead_")))
-    for section, flag in (("refundable_uplift", "isRefundable"), ("nonstop_premium", "isNonStop")):
-        gap = q.median_gap_table(raw, "totalFare", flag)
-        if gap is not None:
-            parts.append(_table_figures(gap, section, None, ["median_true", "median_false", "difference"]))
+    parts += _quantile_sections(raw)
     dup = q.duplicate_figures(raw)
     if dup:
         dup_wide = raw.agg(*[f.value.alias(f.metric) for f in dup])
         parts.append(_table_figures(dup_wide, "duplicate_leg_check", None, [f.metric for f in dup]))
-    if "segmentsCabinCode" in raw.columns and "totalFare" in raw.columns:
-        parts.append(_table_figures(cabin_ladder(raw), "cabin_ladder", "cabin_code", ["median_fare"]))
     if all(c in raw.columns for c in (*MARKET, CARRIER)):
         routes = market_structure(raw)
         parts.append(_table_figures(market_type_distribution(routes), "market_type_distribution", "market_type", ["route_pct"]))
-    if "totalFare" in raw.columns:
-        parts.append(_table_figures(price_outliers(raw), "price_outliers", None, ["low", "high", "outliers"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

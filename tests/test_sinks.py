@@ -83,3 +83,16 @@ def test_append_by_name_keeps_new_columns(spark):
     more = spark.createDataFrame([(2, "x", 1.0)], "a int, b string, c double")
     out = append_by_name(append_by_name(base, more), more).collect()
     assert len(out) == 2 and out[0].c == 1.0
+
+
+def test_json_scan_with_declared_schema(spark, scratch):
+    path = os.path.join(scratch, "responses")
+    os.makedirs(path)
+    # two saved responses, invented for the test: a listing page and a single object
+    with open(os.path.join(path, "a.json"), "w", encoding="utf-8") as fh:
+        fh.write('[{"title": "A", "year": 2001, "imdbid": "0000001"}, {"title": "B\\u00e9", "year": 2002, "imdbid": "0000002"}]')
+    with open(os.path.join(path, "b.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"title": "C", "year": 2003, "imdbid": "0000003", "extra": true}')
+    df = files.json_scan(spark, path, "title string, year int, imdbid string")
+    got = sorted((r.title, r.year, r.imdbid) for r in df.collect())
+    assert got == [("A", 2001, "0000001"), ("Bé", 2002, "0000002"), ("C", 2003, "0000003")]
