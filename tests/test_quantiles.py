@@ -28,10 +28,15 @@ def test_matches_numpy(spark, rows):
     got = {r.g: r for r in quantile_table(df, F.col("x"), PROBS, NAMES, by=["g"]).collect()}
     groups = {}
     for g, x in rows:
+        groups.setdefault(g, [])
         if x is not None:
-            groups.setdefault(g, []).append(x)
+            groups[g].append(x)
+    # a group whose values are all NULL is kept, with NULL quantiles
     assert set(got) == set(groups)
     for g, xs in groups.items():
+        if not xs:
+            assert all(got[g][n] is None for n in NAMES)
+            continue
         expected = np.percentile(np.array(xs), [p * 100 for p in PROBS])
         for name, e in zip(NAMES, expected):
             assert math.isclose(got[g][name], e, rel_tol=1e-9, abs_tol=1e-6), (g, name, got[g][name], e)
