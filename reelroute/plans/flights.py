@@ -25,6 +25,7 @@ CARRIER = "segmentsAirlineCode"
 ROUTE_KEYS = ("origin", "destination")
 TOP_MISSING = 15
 APPROX_ACCURACY = 1000
+FIGURE_ROWS = "array<struct<section:string,metric:string,subject:string,value:double>>"
 
 
 # ---------------------------------------------------------------- typed load
@@ -239,30 +240,42 @@ def _quantile_sections(raw: DataFrame) -> list[DataFrame]:
         return []
     table = quantile_table(stacked_series(raw, series), F.col("value"), QUARTILES, ["q25", "q50", "q75"], by=["series", "subject"])
     sections = {name for name, _, _ in series}
-    out: list[DataFrame] = []
+    # Every section is read from the one table by conditional aggregation or a conditional
+    # generator, never by a filter on the series: a filter would be pushed below the histogram
+    # and each section would rebuild it from a fresh scan.
+    in_series = F.col("series")
+    picks: dict[str, Column] = {}
 
-    def of(section: str) -> DataFrame:
-        return table.where(F.col("series") == section)
+    def pick(name: str, section: str, col: str, subject: str | None = None) -> None:
+        cond = (in_series == section) & (F.col("subject").isNull() if subject is None else F.col("subject") == subject)
+        picks[name] = F.max(F.when(cond, F.col(col)))
 
+    labels: list[tuple[str, str, str | None, Column]] = []
     for section, prefix in (("seats_check", "seats_"), ("booking_window_check", "lead_")):
         if section in sections:
-            row = of(section).agg(*[F.max(c).alias(n) for c, n in zip(("q25", "q50", "q75"), quartile_names(prefix))])
-            out.append(_table_figures(row, section, None, quartile_names(prefix)))
+            for col, metric in zip(("q25", "q50", "q75"), quartile_names(prefix)):
+                pick(f"{section}.{metric}", section, col)
+                labels.append((section, metric, None, F.col(f"`{section}.{metric}`")))
     for section in ("refundable_uplift", "nonstop_premium"):
         if section in sections:
-            row = of(section).agg(
-                F.max(F.when(F.col("subject") == "true", F.col("q50"))).alias("median_true"),
-                F.max(F.when(F.col("subject") == "false", F.col("q50"))).alias("median_false"),
-            ).withColumn("difference", F.col("median_true") - F.col("median_false"))
-            out.append(_table_figures(row, section, None, ["median_true", "median_false", "difference"]))
+            pick(f"{section}.t", section, "q50", "true")
+            pick(f"{section}.f", section, "q50", "false")
+            t, f = F.col(f"`{section}.t`"), F.col(f"`{section}.f`")
+            labels += [(section, "median_true", None, t), (section, "median_false", None, f), (section, "difference", None, t - f)]
+    if "price_outliers" in sections:
+        pick("q1", "price_outliers", "q25")
+        pick("q3", "price_outliers", "q75")
+    summary = table.agg(*[c.alias(n) for n, c in picks.items()])
+    out = [_long(summary, labels)] if labels else []
     if "cabin_ladder" in sections:
-        cabins = of("cabin_ladder").where(F.col("subject").isNotNull()).select(
-            F.col("subject").alias("cabin_code"), F.col("q50").alias("median_fare")
+        row = F.struct(
+            F.lit("cabin_ladder").alias("section"), F.lit("median_fare").alias("metric"),
+            F.col("subject").alias("subject"), F.col("q50").alias("value"),
         )
-        out.append(_table_figures(cabins, "cabin_ladder", "cabin_code", ["median_fare"]))
+        keep = (in_series == "cabin_ladder") & F.col("subject").isNotNull()
+        out.append(table.select(F.inline(F.when(keep, F.array(row)).otherwise(F.array().cast(FIGURE_ROWS)))))
     if "price_outliers" in sections:
-        quart = of("price_outliers").agg(F.max("q25").alias("q1"), F.max("q75").alias("q3"))
-        fences = q.fences_from_quartiles(raw, fare, quart)
+        fences = q.fences_from_quartiles(raw, fare, summary.select("q1", "q3"))
         out.append(_table_figures(fences, "price_outliers", None, ["low", "high", "outliers"]))
     return out
 
@@ -270,12 +283,12 @@ def _quantile_sections(raw: DataFrame) -> list[DataFrame]:
 def quality_report(raw: DataFrame) -> DataFrame:
     """The nine-part audit as ``(section, metric, subject, value)`` rows.
 
-    Route concentration is attached first and the scalar checks, missingness included, share
-    one aggregate pass over the attached table, so missingness covers ``hhi`` and
-    ``market_type``. The distinct-key count, the cabin medians, the route classes and the
-    two-pass outlier fences are separate branches; they read only raw columns, and the left
-    join keeps every raw row once, so they skip the join. Checks whose columns are absent
-    contribute nothing.
+    Route concentration is attached first and the counting and moment checks, missingness
+    included, share one aggregate pass over the attached table, so missingness covers ``hhi``
+    and ``market_type``. All quartiles, medians and fences come from one histogram pass; the
+    distinct-key count and the route classes are the other branches. Those branches read only
+    raw columns, and the left join keeps every raw row once, so they skip the join. Checks
+    whose columns are absent contribute nothing.
     """
     attached = with_market(raw)
     labels: list[tuple[str, str, str | None, Column]] = []
