@@ -63,7 +63,7 @@ def fare_features(raw: DataFrame) -> DataFrame:
     )
 
 
-def fare_pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 7) -> Pipeline:
+def fare_pipeline(max_iter: int = 12, max_depth: int = 5, seed: int = 7) -> Pipeline:
     """Index the categorical keys, assemble the features, boost regression trees on the fare."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
