@@ -146,6 +146,28 @@ def submission_lag_histogram(films: DataFrame) -> DataFrame:
     return count_by(lagged, "lag_years")
 
 
+def submitter_activity(lines: DataFrame) -> DataFrame:
+    """Per submitter id of the valid score lines: distinct submissions and films, active years.
+
+    Repeated lines count once (distinct submission ids). The submitter column is heavily
+    skewed; both distinct counts are combined per task before the shuffle.
+    """
+    valid = with_fields(lines).where(valid_score_record(F.col("fields")))
+    rows = valid.select(
+        field("fields", 6).alias("submitter_id"),
+        field("fields", 5).alias("submission_id"),
+        field("fields", 4).alias("imdb_id"),
+        digits_to_int(field("fields", 7).substr(1, 4)).alias("year_submitted"),
+    )
+    out = rows.groupBy("submitter_id").agg(
+        F.count_distinct("submission_id").alias("submissions"),
+        F.count_distinct("imdb_id").alias("films"),
+        F.min("year_submitted").alias("first_year"),
+        F.max("year_submitted").alias("last_year"),
+    )
+    return out.orderBy(F.desc("submissions"), F.asc_nulls_first("submitter_id"))
+
+
 # ---------------------------------------------------------------- metadata and join
 
 
@@ -344,6 +366,10 @@ def score_trends_report_job(spark: SparkSession, tables: str) -> DataFrame:
     return score_trends_report(clean_films(_lines(spark, tables)))
 
 
+def submitter_activity_job(spark: SparkSession, tables: str) -> DataFrame:
+    return submitter_activity(_lines(spark, tables))
+
+
 def dedup_film_meta_job(spark: SparkSession, tables: str) -> DataFrame:
     return dedup_film_meta(read_table(spark, tables, "film_meta"))
 

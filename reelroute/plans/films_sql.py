@@ -168,3 +168,23 @@ RATING_STATS_BY_SCORE_SQL = _stats("score", "imdb_rating", "rating", "DOUBLE")
 VOTES_STATS_BY_SCORE_SQL = _stats("score", "imdb_votes", "votes", "INTEGER")
 RATING_STATS_BY_DECADE_SCORE_SQL = _stats("decade, score", "imdb_rating", "rating", "DOUBLE", count_col="score")
 VOTES_STATS_BY_DECADE_SCORE_SQL = _stats("decade, score", "imdb_votes", "votes", "INTEGER")
+
+SUBMITTER_ACTIVITY_SQL = (
+    "WITH" + SPLIT_SCORE_FIELDS_CTE
+    + r"""
+SELECT fields[7] AS submitter_id, CAST(count(DISTINCT fields[6]) AS BIGINT) AS submissions,
+    CAST(count(DISTINCT fields[5]) AS BIGINT) AS films,
+    min(CASE WHEN regexp_full_match(substr(fields[8], 1, 4), '[0-9]+') THEN TRY_CAST(substr(fields[8], 1, 4) AS INTEGER) END)
+        AS first_year,
+    max(CASE WHEN regexp_full_match(substr(fields[8], 1, 4), '[0-9]+') THEN TRY_CAST(substr(fields[8], 1, 4) AS INTEGER) END)
+        AS last_year
+FROM split_lines
+WHERE len(fields) = 9
+  AND regexp_full_match(fields[2], '[0-9]+')
+  AND regexp_full_match(fields[3], '[0-3]')
+  AND fields[4] IN ('0.0', '1.0')
+  AND regexp_full_match(fields[5], '[0-9]+')
+  AND length(fields[8]) > 4
+GROUP BY fields[7]
+ORDER BY submissions DESC, submitter_id NULLS FIRST"""
+)

@@ -97,6 +97,37 @@ def itineraries_with_market(raw: DataFrame) -> DataFrame:
     return with_market(raw).select("legId", *MARKET, "totalFare", "hhi", "market_type")
 
 
+def route_fare_summary(raw: DataFrame) -> DataFrame:
+    """Per directed route: itineraries, concentration and class, and the fare quartiles and mean.
+
+    One row per route among rows with both airports; routes without any carrier string have
+    NULL concentration. Both sides are aggregated per route before they meet.
+    """
+    keyed = raw.where(F.col(MARKET[0]).isNotNull() & F.col(MARKET[1]).isNotNull()).select(
+        F.col(MARKET[0]).alias("origin"), F.col(MARKET[1]).alias("destination"), q.numeric(raw, "totalFare").alias("fare")
+    )
+    counts = keyed.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("itineraries"), F.avg("fare").alias("fare_mean")
+    )
+    quartiles = quantile_table(keyed, F.col("fare"), QUARTILES, ["fare_p25", "fare_median", "fare_p75"], by=["origin", "destination"])
+    out = counts.join(quartiles, ["origin", "destination"]).join(market_structure(raw), ["origin", "destination"], "left")
+    return out.select(
+        "origin", "destination", "itineraries", "carriers", "hhi", "market_type",
+        "fare_p25", "fare_median", "fare_p75", "fare_mean",
+    )
+
+
+def fare_by_market_type(raw: DataFrame) -> DataFrame:
+    """Itineraries and fare median and mean per market class of their route (NULL: no route)."""
+    attached = with_market(raw).select("market_type", q.numeric(raw, "totalFare").alias("fare"))
+    stats = attached.groupBy("market_type").agg(F.count(F.lit(1)).alias("itineraries"), F.avg("fare").alias("fare_mean"))
+    medians = quantile_table(attached, F.col("fare"), [0.5], ["fare_median"], by=["market_type"]).withColumnRenamed(
+        "market_type", "__class"
+    )
+    out = stats.join(medians, stats["market_type"].eqNullSafe(medians["__class"]))
+    return out.select("market_type", "itineraries", "fare_median", "fare_mean").orderBy(F.asc_nulls_last("market_type"))
+
+
 # ---------------------------------------------------------------- single checks
 
 
@@ -428,5 +459,13 @@ def describe_total_fare_approx_job(spark: SparkSession, tables: str) -> DataFram
     return describe_total_fare(_raw(spark, tables), accuracy=APPROX_ACCURACY)
 
 
+def route_fare_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    return route_fare_summary(_raw(spark, tables))
+
+
+def fare_by_market_type_job(spark: SparkSession, tables: str) -> DataFrame:
+    return fare_by_market_type(_raw(spark, tables))
+
+
 def quality_report_job(spark: SparkSession, tables: str) -> DataFrame:
     return quality_report(_raw(spark, tables))

@@ -246,3 +246,31 @@ SELECT b.low, b.high, CAST((SELECT count(*) FROM fares WHERE fare < b.low OR far
 FROM b"""
 
 DESCRIBE_TOTAL_FARE_SQL = f"SELECT {_describe(num('totalFare'), '')} FROM itineraries"
+
+ROUTE_FARE_SUMMARY_SQL = (
+    "WITH" + _COUNTS_CTE
+    + f""",
+keyed AS (
+    SELECT startingAirport AS origin, destinationAirport AS destination, {num('totalFare')} AS fare
+    FROM itineraries WHERE startingAirport IS NOT NULL AND destinationAirport IS NOT NULL
+),
+fares AS (
+    SELECT origin, destination, CAST(count(*) AS BIGINT) AS itineraries,
+        CAST(quantile_cont(fare, 0.25) AS DOUBLE) AS fare_p25, CAST(quantile_cont(fare, 0.5) AS DOUBLE) AS fare_median,
+        CAST(quantile_cont(fare, 0.75) AS DOUBLE) AS fare_p75, CAST(avg(fare) AS DOUBLE) AS fare_mean
+    FROM keyed GROUP BY 1, 2
+)
+SELECT f.origin, f.destination, f.itineraries, c.carriers, c.hhi, c.market_type,
+    f.fare_p25, f.fare_median, f.fare_p75, f.fare_mean
+FROM fares f LEFT JOIN classed c ON f.origin = c.origin AND f.destination = c.destination"""
+)
+
+FARE_BY_MARKET_TYPE_SQL = (
+    "WITH" + _COUNTS_CTE
+    + f"""
+SELECT c.market_type, CAST(count(*) AS BIGINT) AS itineraries,
+    CAST(quantile_cont({num('i.totalFare')}, 0.5) AS DOUBLE) AS fare_median,
+    CAST(avg({num('i.totalFare')}) AS DOUBLE) AS fare_mean
+FROM itineraries i LEFT JOIN classed c ON i.startingAirport = c.origin AND i.destinationAirport = c.destination
+GROUP BY c.market_type ORDER BY c.market_type NULLS LAST"""
+)

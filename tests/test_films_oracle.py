@@ -18,6 +18,7 @@ CASES = [
     ("films_by_decade", films.films_by_decade_job, films_sql.FILMS_BY_DECADE_SQL),
     ("score_stats_by_decade", films.score_stats_by_decade_job, films_sql.SCORE_STATS_BY_DECADE_SQL),
     ("submission_lag_histogram", films.submission_lag_histogram_job, films_sql.SUBMISSION_LAG_HISTOGRAM_SQL),
+    ("submitter_activity", films.submitter_activity_job, films_sql.SUBMITTER_ACTIVITY_SQL),
     ("dedup_film_meta", films.dedup_film_meta_job, films_sql.DEDUP_FILM_META_SQL),
     ("normalize_meta_ids", films.normalize_meta_ids_job, films_sql.NORMALIZE_META_IDS_SQL),
     ("enrich_films", films.enrich_films_job, films_sql.ENRICH_FILMS_SQL),

@@ -14,6 +14,8 @@ CASES = [
     ("market_structure", flights.market_structure_job, flights_sql.MARKET_STRUCTURE_SQL),
     ("market_type_distribution", flights.market_type_distribution_job, flights_sql.MARKET_TYPE_DISTRIBUTION_SQL),
     ("itineraries_with_market", flights.itineraries_with_market_job, flights_sql.ITINERARIES_WITH_MARKET_SQL),
+    ("route_fare_summary", flights.route_fare_summary_job, flights_sql.ROUTE_FARE_SUMMARY_SQL),
+    ("fare_by_market_type", flights.fare_by_market_type_job, flights_sql.FARE_BY_MARKET_TYPE_SQL),
     ("duplicate_leg_check", flights.duplicate_leg_check_job, flights_sql.DUPLICATE_LEG_CHECK_SQL),
     ("fare_check", flights.fare_check_job, flights_sql.FARE_CHECK_SQL),
     ("flag_check", flights.flag_check_job, flights_sql.FLAG_CHECK_SQL),
@@ -34,7 +36,7 @@ CASES = [
     ("describe_total_fare", flights.describe_total_fare_job, flights_sql.DESCRIBE_TOTAL_FARE_SQL),
 ]
 
-ORDERED = {"market_type_distribution", "cabin_ladder", "missingness", "top_missing_columns"}
+ORDERED = {"fare_by_market_type", "market_type_distribution", "cabin_ladder", "missingness", "top_missing_columns"}
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
