@@ -1 +1 @@
-"""End-to-end pipelines of the two workloads and their reference SQL."""
+"""End-to-end pipelines of the two workloads, the fare model and their cross-check SQL."""

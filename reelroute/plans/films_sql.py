@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the film-score queries, used to cross-check the Spark plans.
+"""Cross-check SQL (DuckDB dialect) for the film-score queries, used to cross-check the Spark plans.
 
 Each constant reads the raw tables registered as views under their own names (``score_lines``,
 ``film_meta``) and returns the same columns, types and rows as the function of the same name.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flight-fare queries, used to cross-check the Spark plans.
+"""Cross-check SQL (DuckDB dialect) for the flight-fare queries, used to cross-check the Spark plans.
 
 The statements read the raw ``itineraries`` view and restate each parsing rule in SQL: flag
 tokens, ``yyyy-MM-dd`` dates, clock durations, packed ``||`` lists and NaN as missing.

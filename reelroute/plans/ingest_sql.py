@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the score-service ingest queries over ``score_responses``."""
+"""Cross-check SQL (DuckDB dialect) for the score-service ingest queries over ``score_responses``."""
 
 from __future__ import annotations
 
