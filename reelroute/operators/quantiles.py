@@ -1,13 +1,18 @@
 """Exact, linearly interpolated quantiles computed from a value histogram.
 
 Spark's ``percentile`` aggregate merges every task's map of distinct values into one final
-task, which does not survive a large input with many distinct values. Here the work is a
-distributed count per (group, value) with map-side combining, then running sums over the
-histogram rows of each group. Only histogram rows meet in a window, never raw rows; a group's
-window holds one row per distinct value of that group.
+task, which does not survive a large input with many distinct values. Here the work is:
 
-The result equals linear interpolation between the two order statistics around position
-``p * (n - 1)``, the definition ``percentile`` and NumPy use.
+1. a distributed count per (group, value), combined on the map side;
+2. per group, the value range split into up to ``buckets`` equal-width buckets, and each
+   bucket's total turned into an offset by a running sum over at most ``buckets`` rows;
+3. a running sum over the histogram rows of one bucket, plus the bucket's offset, giving every
+   distinct value its position range;
+4. per group and probability, the two order statistics around ``p * (n - 1)``, interpolated
+   linearly (the definition ``percentile`` and NumPy use).
+
+No window ever spans a whole group, and the tables joined back (group statistics, bucket
+offsets) have one row per group and per bucket.
 """
 
 from __future__ import annotations
@@ -17,24 +22,62 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_V, _C, _CUM, _N = "__value", "__count", "__cum", "__n"
+BUCKETS = 1024
+_V, _C, _CUM, _N, _B = "__value", "__count", "__cum", "__n", "__bucket"
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Equi-join where NULL group keys match each other (groups may be NULL, a flag or a class)."""
+    renamed = right.select(*[F.col(f"`{k}`").alias(f"__r_{i}") for i, k in enumerate(keys)], *[
+        F.col(f"`{c}`") for c in right.columns if c not in keys
+    ])
+    cond = [left[f"`{k}`"].eqNullSafe(renamed[f"__r_{i}"]) for i, k in enumerate(keys)]
+    cond += [left[c] == renamed[c] for c in extra]
+    joined = left.join(renamed, cond)
+    return joined.drop(*[f"__r_{i}" for i in range(len(keys))], *[renamed[c] for c in extra])
 
 
 def quantile_table(
-    df: DataFrame, value: Column, probs: Sequence[float], names: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame,
+    value: Column,
+    probs: Sequence[float],
+    names: Sequence[str],
+    by: Sequence[str] = (),
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Per group of ``by`` (or one row overall), one column per probability.
 
     NULL values are ignored: a group whose values are all NULL appears with NULL quantiles, and
     with no ``by`` the single row holds NULLs when there is no value at all.
     """
-    keys = [F.col(f"`{b}`") for b in by]
-    values = df.select(*keys, value.cast("double").alias(_V))
-    hist = values.groupBy(*keys, F.col(_V)).agg(F.count(F.lit(1)).alias("__rows"))
+    keys = list(by)
+    key_cols = [F.col(f"`{k}`") for k in keys]
+    values = df.select(*key_cols, value.cast("double").alias(_V))
+    hist = values.groupBy(*key_cols, F.col(_V)).agg(F.count(F.lit(1)).alias("__rows"))
     hist = hist.withColumn(_C, F.when(F.col(_V).isNotNull(), F.col("__rows")).otherwise(F.lit(0)))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(F.asc_nulls_first(_V)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn(_CUM, F.sum(_C).over(running)).withColumn(_N, F.sum(_C).over(group))
+
+    stats = hist.groupBy(*key_cols).agg(F.min(_V).alias("__lo"), F.max(_V).alias("__hi"), F.sum(_C).alias(_N))
+    if keys:
+        hist = _join_on_keys(hist, stats, keys)
+    else:
+        one = stats.select(F.struct("__lo", "__hi", _N)).scalar()
+        hist = hist.select("*", one["__lo"].alias("__lo"), one["__hi"].alias("__hi"), one[_N].alias(_N))
+    span = F.col("__hi") - F.col("__lo")
+    scaled = F.floor((F.col(_V) - F.col("__lo")) / span * buckets).cast("int")
+    bucket = F.when(F.col(_V).isNull(), F.lit(-1)).when(span == 0, F.lit(0)).otherwise(F.least(scaled, F.lit(buckets - 1)))
+    hist = hist.withColumn(_B, bucket)
+
+    totals = hist.groupBy(*key_cols, F.col(_B)).agg(F.sum(_C).alias("__total"))
+    before = Window.partitionBy(*key_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*key_cols, _B, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+    hist = _join_on_keys(hist, offsets, keys, extra=[_B])
+
+    running = (
+        Window.partitionBy(*key_cols, F.col(_B))
+        .orderBy(F.asc_nulls_first(_V))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    hist = hist.withColumn(_CUM, F.col("__offset") + F.sum(_C).over(running))
     start = F.col(_CUM) - F.col(_C)
     aggs = []
     for p, name in zip(probs, names):
@@ -44,7 +87,7 @@ def quantile_table(
         v_hi = F.max(F.when((start <= hi) & (hi < F.col(_CUM)), F.col(_V)))
         frac = F.max(pos - lo)
         aggs.append((v_lo + (v_hi - v_lo) * frac).alias(name))
-    return hist.groupBy(*keys).agg(*aggs)
+    return hist.groupBy(*key_cols).agg(*aggs)
 
 
 def stacked_series(df: DataFrame, series: Sequence[tuple[str, Column, Column | None]]) -> DataFrame:

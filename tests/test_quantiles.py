@@ -22,10 +22,10 @@ values = st.lists(
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=values)
-def test_matches_numpy(spark, rows):
+@given(rows=values, buckets=st.sampled_from([1, 3, 1024]))
+def test_matches_numpy(spark, rows, buckets):
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: r for r in quantile_table(df, F.col("x"), PROBS, NAMES, by=["g"]).collect()}
+    got = {r.g: r for r in quantile_table(df, F.col("x"), PROBS, NAMES, by=["g"], buckets=buckets).collect()}
     groups = {}
     for g, x in rows:
         groups.setdefault(g, [])
@@ -40,8 +40,12 @@ def test_matches_numpy(spark, rows):
         expected = np.percentile(np.array(xs), [p * 100 for p in PROBS])
         for name, e in zip(NAMES, expected):
             assert math.isclose(got[g][name], e, rel_tol=1e-9, abs_tol=1e-6), (g, name, got[g][name], e)
-    overall = quantile_table(df, F.col("x"), PROBS, NAMES).collect()
+    overall = quantile_table(df, F.col("x"), PROBS, NAMES, buckets=buckets).collect()
     assert len(overall) == 1
     all_x = [x for _, x in rows if x is not None]
     if not all_x:
         assert all(overall[0][n] is None for n in NAMES)
+    else:
+        expected = np.percentile(np.array(all_x), [p * 100 for p in PROBS])
+        for name, e in zip(NAMES, expected):
+            assert math.isclose(overall[0][name], e, rel_tol=1e-9, abs_tol=1e-6), (name, overall[0][name], e)
