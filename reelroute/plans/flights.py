@@ -194,11 +194,10 @@ def missingness(raw: DataFrame) -> DataFrame:
 
 
 def top_missing_columns(raw: DataFrame, k: int = TOP_MISSING) -> DataFrame:
-    """The ``k`` columns with the most missing values, percentages rounded half to even."""
-    ranked = top_rows(missingness(raw), [F.desc_nulls_last("missing_pct"), F.asc("column")], k)
-    return ranked.select("column", (F.rint(F.col("missing_pct") * 100) / 100).alias("missing_pct")).orderBy(
-        F.desc_nulls_last("missing_pct"), F.asc("column")
-    )
+    """The ``k`` columns with the most missing values, in unrounded order, rounded half to even."""
+    order = [F.desc_nulls_last("missing_pct"), F.asc("column")]
+    ranked = top_rows(missingness(raw), order, k).orderBy(*order)
+    return ranked.select("column", (F.rint(F.col("missing_pct") * 100) / 100).alias("missing_pct"))
 
 
 def price_outliers(raw: DataFrame, k: float = q.FENCE_IQRS, accuracy: int | None = None) -> DataFrame:

@@ -235,7 +235,7 @@ MISSINGNESS_SQL = (
 
 TOP_MISSING_COLUMNS_SQL = (
     'SELECT "column", round_even(missing_pct * 100, 0) / 100 AS missing_pct FROM ('
-    + MISSINGNESS_SQL + ' LIMIT 15) ORDER BY missing_pct DESC NULLS LAST, "column"'
+    + MISSINGNESS_SQL + ' LIMIT 15)'
 )
 
 PRICE_OUTLIERS_SQL = f"""
