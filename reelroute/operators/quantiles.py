@@ -4,15 +4,17 @@ Spark's ``percentile`` aggregate merges every task's map of distinct values into
 task, which does not survive a large input with many distinct values. Here the work is:
 
 1. a distributed count per (group, value), combined on the map side;
-2. per group, the value range split into up to ``buckets`` equal-width buckets, and each
-   bucket's total turned into an offset by a running sum over at most ``buckets`` rows;
+2. values grouped into order-preserving buckets, ``sign(v) * floor(log(1 + |v|) * resolution)``,
+   each about 1.6% of the magnitude wide at the default resolution, and each bucket's total
+   turned into an offset by a running sum over the bucket totals of its group;
 3. a running sum over the histogram rows of one bucket, plus the bucket's offset, giving every
    distinct value its position range;
 4. per group and probability, the two order statistics around ``p * (n - 1)``, interpolated
    linearly (the definition ``percentile`` and NumPy use).
 
-No window ever spans a whole group, and the tables joined back (group statistics, bucket
-offsets) have one row per group and per bucket.
+No window ever spans a whole group's values, the bucket function needs no pass over the data,
+and the table joined back (bucket offsets) has one row per group and bucket: a few thousand at
+most for values up to 1e18.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
+RESOLUTION = 64
 _V, _C, _CUM, _N, _B = "__value", "__count", "__cum", "__n", "__bucket"
 
 
@@ -37,13 +39,18 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra:
     return joined.drop(*[f"__r_{i}" for i in range(len(keys))], *[renamed[c] for c in extra])
 
 
+def value_bucket(v: Column, resolution: int = RESOLUTION) -> Column:
+    """An order-preserving integer bucket of a double: never decreases as the value grows."""
+    return (F.signum(v) * F.floor(F.log1p(F.abs(v)) * resolution)).cast("bigint")
+
+
 def quantile_table(
     df: DataFrame,
     value: Column,
     probs: Sequence[float],
     names: Sequence[str],
     by: Sequence[str] = (),
-    buckets: int = BUCKETS,
+    resolution: int = RESOLUTION,
 ) -> DataFrame:
     """Per group of ``by`` (or one row overall), one column per probability.
 
@@ -54,22 +61,22 @@ def quantile_table(
     key_cols = [F.col(f"`{k}`") for k in keys]
     values = df.select(*key_cols, value.cast("double").alias(_V))
     hist = values.groupBy(*key_cols, F.col(_V)).agg(F.count(F.lit(1)).alias("__rows"))
-    hist = hist.withColumn(_C, F.when(F.col(_V).isNotNull(), F.col("__rows")).otherwise(F.lit(0)))
-
-    stats = hist.groupBy(*key_cols).agg(F.min(_V).alias("__lo"), F.max(_V).alias("__hi"), F.sum(_C).alias(_N))
-    if keys:
-        hist = _join_on_keys(hist, stats, keys)
-    else:
-        one = stats.select(F.struct("__lo", "__hi", _N)).scalar()
-        hist = hist.select("*", one["__lo"].alias("__lo"), one["__hi"].alias("__hi"), one[_N].alias(_N))
-    span = F.col("__hi") - F.col("__lo")
-    scaled = F.floor((F.col(_V) - F.col("__lo")) / span * buckets).cast("int")
-    bucket = F.when(F.col(_V).isNull(), F.lit(-1)).when(span == 0, F.lit(0)).otherwise(F.least(scaled, F.lit(buckets - 1)))
-    hist = hist.withColumn(_B, bucket)
+    hist = hist.select(
+        *key_cols,
+        _V,
+        F.when(F.col(_V).isNotNull(), F.col("__rows")).otherwise(F.lit(0)).alias(_C),
+        F.coalesce(value_bucket(F.col(_V), resolution), F.lit(-(2**62))).alias(_B),
+    )
 
     totals = hist.groupBy(*key_cols, F.col(_B)).agg(F.sum(_C).alias("__total"))
-    before = Window.partitionBy(*key_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*key_cols, _B, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+    group = Window.partitionBy(*key_cols)
+    before = group.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *key_cols,
+        _B,
+        F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"),
+        F.sum("__total").over(group).alias(_N),
+    )
     hist = _join_on_keys(hist, offsets, keys, extra=[_B])
 
     running = (

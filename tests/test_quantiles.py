@@ -22,10 +22,10 @@ values = st.lists(
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=values, buckets=st.sampled_from([1, 3, 1024]))
-def test_matches_numpy(spark, rows, buckets):
+@given(rows=values, resolution=st.sampled_from([1, 4, 64]))
+def test_matches_numpy(spark, rows, resolution):
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: r for r in quantile_table(df, F.col("x"), PROBS, NAMES, by=["g"], buckets=buckets).collect()}
+    got = {r.g: r for r in quantile_table(df, F.col("x"), PROBS, NAMES, by=["g"], resolution=resolution).collect()}
     groups = {}
     for g, x in rows:
         groups.setdefault(g, [])
@@ -40,7 +40,7 @@ def test_matches_numpy(spark, rows, buckets):
         expected = np.percentile(np.array(xs), [p * 100 for p in PROBS])
         for name, e in zip(NAMES, expected):
             assert math.isclose(got[g][name], e, rel_tol=1e-9, abs_tol=1e-6), (g, name, got[g][name], e)
-    overall = quantile_table(df, F.col("x"), PROBS, NAMES, buckets=buckets).collect()
+    overall = quantile_table(df, F.col("x"), PROBS, NAMES, resolution=resolution).collect()
     assert len(overall) == 1
     all_x = [x for _, x in rows if x is not None]
     if not all_x:
