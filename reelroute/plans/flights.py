@@ -117,6 +117,25 @@ def route_fare_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+def carrier_route_presence(raw: DataFrame) -> DataFrame:
+    """Per carrier string: routes served, itineraries, and the median and largest route share.
+
+    Built on the per-route shares, so each carrier row summarises aggregated (route, carrier)
+    rows; the median is exact, from the share histogram per carrier.
+    """
+    shares = carrier_market_share(raw)
+    stats = shares.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("routes"),
+        F.sum("itinerary_count").alias("itineraries"),
+        F.max("share").alias("max_share"),
+    )
+    medians = quantile_table(shares, F.col("share"), [0.5], ["median_share"], by=["carrier"])
+    out = stats.join(medians, "carrier")
+    return out.select("carrier", "routes", "itineraries", "median_share", "max_share").orderBy(
+        F.desc("routes"), F.asc("carrier")
+    )
+
+
 def fare_by_market_type(raw: DataFrame) -> DataFrame:
     """Itineraries and fare median and mean per market class of their route (NULL: no route)."""
     attached = with_market(raw).select("market_type", q.numeric(raw, "totalFare").alias("fare"))
@@ -462,6 +481,10 @@ def route_fare_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return route_fare_summary(_raw(spark, tables))
 
 
+def carrier_route_presence_job(spark: SparkSession, tables: str) -> DataFrame:
+    return carrier_route_presence(_raw(spark, tables))
+
+
 def fare_by_market_type_job(spark: SparkSession, tables: str) -> DataFrame:
     return fare_by_market_type(_raw(spark, tables))
 

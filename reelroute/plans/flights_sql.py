@@ -274,3 +274,16 @@ SELECT c.market_type, CAST(count(*) AS BIGINT) AS itineraries,
 FROM itineraries i LEFT JOIN classed c ON i.startingAirport = c.origin AND i.destinationAirport = c.destination
 GROUP BY c.market_type ORDER BY c.market_type NULLS LAST"""
 )
+
+CARRIER_ROUTE_PRESENCE_SQL = (
+    "WITH" + _COUNTS_CTE
+    + """,
+shares AS (
+    SELECT *, CAST(itinerary_count AS DOUBLE) / CAST(sum(itinerary_count) OVER (PARTITION BY origin, destination) AS DOUBLE)
+        AS share
+    FROM carrier_counts
+)
+SELECT carrier, CAST(count(*) AS BIGINT) AS routes, CAST(sum(itinerary_count) AS BIGINT) AS itineraries,
+    CAST(quantile_cont(share, 0.5) AS DOUBLE) AS median_share, CAST(max(share) AS DOUBLE) AS max_share
+FROM shares GROUP BY carrier ORDER BY routes DESC, carrier"""
+)

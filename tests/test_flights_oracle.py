@@ -16,6 +16,7 @@ CASES = [
     ("itineraries_with_market", flights.itineraries_with_market_job, flights_sql.ITINERARIES_WITH_MARKET_SQL),
     ("route_fare_summary", flights.route_fare_summary_job, flights_sql.ROUTE_FARE_SUMMARY_SQL),
     ("fare_by_market_type", flights.fare_by_market_type_job, flights_sql.FARE_BY_MARKET_TYPE_SQL),
+    ("carrier_route_presence", flights.carrier_route_presence_job, flights_sql.CARRIER_ROUTE_PRESENCE_SQL),
     ("duplicate_leg_check", flights.duplicate_leg_check_job, flights_sql.DUPLICATE_LEG_CHECK_SQL),
     ("fare_check", flights.fare_check_job, flights_sql.FARE_CHECK_SQL),
     ("flag_check", flights.flag_check_job, flights_sql.FLAG_CHECK_SQL),
