@@ -42,3 +42,9 @@ def test_reports_share_the_clean_films_exchange(spark, sf0001):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final or "ReusedQueryStage" in final or "TableCacheQueryStage" in final
+
+
+@pytest.mark.parametrize("name,job", BATCH_JOBS, ids=[n for n, _ in BATCH_JOBS])
+def test_no_cross_joins(spark, sf0001, name, job):
+    text = plan_text(job(spark, sf0001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
