@@ -117,6 +117,21 @@ def route_fare_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+def route_concentration_trend(raw: DataFrame) -> DataFrame:
+    """HHI and market class per directed route and search month (rows whose search date parses).
+
+    The month is a market dimension next to the route, so one pass counts carriers per
+    (route, month) and a second folds them into the index.
+    """
+    month = F.trunc(q.date_value(raw, "searchDate").cast("date"), "month").cast("timestamp_ntz")
+    dated = raw.where(month.isNotNull()).withColumn("search_month", month)
+    counts = firm_counts(dated, [*MARKET, "search_month"], CARRIER, names=(*ROUTE_KEYS, "search_month", "carrier"))
+    out = hhi(counts, [*ROUTE_KEYS, "search_month"])
+    return out.select("origin", "destination", "search_month", "carriers", "hhi", "market_type").orderBy(
+        "origin", "destination", "search_month"
+    )
+
+
 def carrier_route_presence(raw: DataFrame) -> DataFrame:
     """Per carrier string: routes served, itineraries, and the median and largest route share.
 
@@ -481,6 +496,10 @@ def route_fare_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return route_fare_summary(_raw(spark, tables))
 
 
+def route_concentration_trend_job(spark: SparkSession, tables: str) -> DataFrame:
+    return route_concentration_trend(_raw(spark, tables))
+
+
 def carrier_route_presence_job(spark: SparkSession, tables: str) -> DataFrame:
     return carrier_route_presence(_raw(spark, tables))
 

@@ -287,3 +287,24 @@ SELECT carrier, CAST(count(*) AS BIGINT) AS routes, CAST(sum(itinerary_count) AS
     CAST(quantile_cont(share, 0.5) AS DOUBLE) AS median_share, CAST(max(share) AS DOUBLE) AS max_share
 FROM shares GROUP BY carrier ORDER BY routes DESC, carrier"""
 )
+
+ROUTE_CONCENTRATION_TREND_SQL = f"""
+WITH dated AS (
+    SELECT startingAirport AS origin, destinationAirport AS destination, segmentsAirlineCode AS carrier,
+        CAST(date_trunc('month', {day('searchDate')}) AS TIMESTAMP) AS search_month
+    FROM itineraries
+),
+counts AS (
+    SELECT origin, destination, search_month, carrier, count(*) AS n FROM dated
+    WHERE search_month IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL AND carrier IS NOT NULL
+    GROUP BY 1, 2, 3, 4
+),
+routes AS (
+    SELECT origin, destination, search_month, CAST(count(*) AS BIGINT) AS carriers,
+        CAST(sum(CAST(n AS HUGEINT) * n) AS DOUBLE) / (CAST(sum(n) AS DOUBLE) * CAST(sum(n) AS DOUBLE)) AS hhi
+    FROM counts GROUP BY 1, 2, 3
+)
+SELECT origin, destination, search_month, carriers, hhi,
+    CASE WHEN hhi > 0.25 THEN 'Monopoly' WHEN hhi > 0.15 THEN 'Oligopoly' WHEN hhi IS NOT NULL THEN 'Competitive' END
+        AS market_type
+FROM routes ORDER BY origin, destination, search_month"""

@@ -17,6 +17,7 @@ CASES = [
     ("route_fare_summary", flights.route_fare_summary_job, flights_sql.ROUTE_FARE_SUMMARY_SQL),
     ("fare_by_market_type", flights.fare_by_market_type_job, flights_sql.FARE_BY_MARKET_TYPE_SQL),
     ("carrier_route_presence", flights.carrier_route_presence_job, flights_sql.CARRIER_ROUTE_PRESENCE_SQL),
+    ("route_concentration_trend", flights.route_concentration_trend_job, flights_sql.ROUTE_CONCENTRATION_TREND_SQL),
     ("duplicate_leg_check", flights.duplicate_leg_check_job, flights_sql.DUPLICATE_LEG_CHECK_SQL),
     ("fare_check", flights.fare_check_job, flights_sql.FARE_CHECK_SQL),
     ("flag_check", flights.flag_check_job, flights_sql.FLAG_CHECK_SQL),
