@@ -62,3 +62,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     r1 = flights.price_outliers(raw).collect()
     r2 = flights.price_outliers(raw.repartition(5)).collect()
     assert r1 == r2
+
+
+def test_monthly_concentration_laws(spark, sf001):
+    raw = read_table(spark, sf001, "itineraries")
+    trend = flights.route_concentration_trend(raw)
+    assert trend.where((F.col("hhi") > 1 + 1e-12) | (F.col("hhi") < 1 / F.col("carriers") - 1e-12)).count() == 0
+    assert trend.select("origin", "destination", "search_month").distinct().count() == trend.count()
+    months = trend.select(F.dayofmonth("search_month").alias("d")).distinct().collect()
+    assert [r.d for r in months] == [1]
