@@ -96,3 +96,17 @@ def test_json_scan_with_declared_schema(spark, scratch):
     df = files.json_scan(spark, path, "title string, year int, imdbid string")
     got = sorted((r.title, r.year, r.imdbid) for r in df.collect())
     assert got == [("A", 2001, "0000001"), ("Bé", 2002, "0000002"), ("C", 2003, "0000003")]
+
+
+def test_typed_itineraries_and_routes_round_trip(spark, sf0001, scratch):
+    from reelroute.plans import flights
+
+    raw = read_table(spark, sf0001, "itineraries")
+    typed = flights.load_itineraries(raw)
+    flights.write_typed_itineraries(typed, os.path.join(scratch, "typed"))
+    back = spark.read.parquet(os.path.join(scratch, "typed"))
+    assert back.schema == typed.schema and back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
+    routes = flights.market_structure(raw)
+    flights.write_routes(routes, os.path.join(scratch, "routes"))
+    saved = spark.read.parquet(os.path.join(scratch, "routes"))
+    assert saved.exceptAll(routes).count() == 0 and routes.exceptAll(saved).count() == 0
