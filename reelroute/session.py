@@ -2,36 +2,52 @@
 
 from __future__ import annotations
 
-import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder the session names for checkpoints (``spark.checkpoint.dir``).
+    """The folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``.
 
-    On a cluster it must be set to shared storage. Only a local-mode session without one gets
-    a fresh temporary folder, since there every task runs on this machine.
+    Every executor must reach it. Where the setting is missing, a folder of this library inside the
+    session's warehouse serves instead, since the warehouse is shared as well.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-
-
-def local_session(cores: str | None = "*", app: str = "reelroute") -> SparkSession:
+    root = (
+        sc.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/reelroute_checkpoints"
+    )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of df written once to the shared folder and read back.
+
+    What follows starts from the written rows: a lost executor costs no recomputation, several
+    readers share the work, and joins are planned by the table's real size and may split its
+    skewed keys.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def local_session(
+    cores: str | None = "*", app: str = "reelroute", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A session with settings suited to this library's jobs.
 
     ``cores`` runs locally on that many cores (``*`` for all); ``None`` keeps the master that
-    ``spark-submit`` or the cluster defaults configure.
+    ``spark-submit`` or the cluster defaults configure. ``checkpoint_dir`` sets the folder for
+    checkpoints and intermediate tables.
     """
     builder = SparkSession.builder if cores is None else SparkSession.builder.master(f"local[{cores}]")
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
         builder.appName(app)
         .config("spark.ui.enabled", "false")
