@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelroute.llm import byte_bpe, chat, decontamination, line_dedup, page_text, quality_rules, sharding, simhash, token_counts
+from reelroute.llm import byte_bpe, chat, decontamination, line_dedup, ngram_scores, page_text, quality_rules, sharding, simhash, token_counts
 
 #: Tokens beyond which a text no longer fits a training window.
 WINDOW_TOKENS = 512
@@ -56,6 +56,11 @@ def repeated_lines_dropped(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", _digest(F.col("text")).alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's score under an n-gram model of all documents."""
+    return ngram_scores.score_documents(_table(spark, tables, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """The benchmark items that documents hold, word for word or with a few edits."""
     return decontamination.find_leaks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))

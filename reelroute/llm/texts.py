@@ -76,7 +76,7 @@ def gathered(values: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> tupl
 
 #: Bytes of text that a Python worker takes on at once, so that its arrays stay small whatever the
 #: batch size; a single longer text is still taken whole.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
