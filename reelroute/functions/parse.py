@@ -15,13 +15,13 @@ from reelroute.functions.text import trim_space
 TRUE_TOKENS = ("1", "true", "t", "yes", "y")
 FALSE_TOKENS = ("0", "false", "f", "no", "n")
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # Plain decimal or scientific notation, optionally signed and padded with spaces.
-NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Clock-style duration: optional "N days " prefix, hours, minutes, optional seconds with fraction.
-CLOCK_DURATION = r"^ *(?:[0-9]+ days?,? +)?[0-9]+:[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)? *$"
+CLOCK_DURATION = r"^ *(?:[0-9]+ days?,? +)?[0-9]+:[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)? *\z"
 
 
 def digits_to_int(col: Column) -> Column:
@@ -41,8 +41,8 @@ def nan_to_null(col: Column) -> Column:
 
 def votes_to_int(col: Column) -> Column:
     """Vote counts: digits with an optional fractional tail that is dropped; separators give NULL."""
-    whole = F.regexp_extract(col, r"^([0-9]+)(\.[0-9]+)?$", 1)
-    return F.when(col.rlike(r"^[0-9]+(\.[0-9]+)?$"), whole.try_cast("int"))
+    whole = F.regexp_extract(col, r"^([0-9]+)(\.[0-9]+)?\z", 1)
+    return F.when(col.rlike(r"^[0-9]+(\.[0-9]+)?\z"), whole.try_cast("int"))
 
 
 def decimal_to_double(col: Column) -> Column:

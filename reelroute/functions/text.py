@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma separates fields when an even number of double quotes follows it up to the end of
-# the line, so commas inside a quoted title stay in the field.
-FIELD_SEPARATOR = ',(?=([^"]*"[^"]*")*[^"]*$)'
+# A comma and the field behind it, where commas inside a pair of quotes belong to the field.
+QUOTED_FIELD = r',((?:[^",]++|"[^"]*+")*+)'
 
 # Leading and trailing white space, Unicode-aware.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+_OUTER_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def trim_space(col: Column) -> Column:
@@ -21,21 +20,26 @@ def trim_space(col: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Split a delimited line into fields, keeping quotes, dropping trailing empty fields.
 
-    Empty text gives one empty field and text of only commas gives none. Lines without a quote
-    take a plain split; only quoted lines pay for the look-ahead scan.
+    Empty text gives one empty field and text of only commas gives none. A comma separates fields
+    when an even number of quotes follows it. In a line with an odd number of quotes the text before
+    the first one therefore counts as quoted: a quote is put before it for the split and taken off
+    again. Either way the line is gone over once.
     """
-    body = F.regexp_replace(line, ",+$", "")
+    body = F.rtrim(line, F.lit(","))
+    odd = F.length(F.regexp_replace(body, '[^"]+', "")) % 2 == 1
+    quoted = F.regexp_extract_all(F.concat(F.when(odd, F.lit(',"')).otherwise(F.lit(",")), body), F.lit(QUOTED_FIELD), F.lit(1))
+    opened = F.transform(quoted, lambda field, i: F.when((i == 0) & odd, F.substring(field, 2, 2**31 - 1)).otherwise(field))
     return (
         F.when(line.isNull(), F.lit(None))
         .when((body == "") & (line != ""), F.array().cast("array<string>"))
         .when(F.instr(body, '"') == 0, F.split(body, ","))
-        .otherwise(F.split(body, FIELD_SEPARATOR))
+        .otherwise(opened)
     )
 
 
 def unquote_csv(col: Column) -> Column:
     """Read a field as a CSV reader does: outer quotes removed and doubled quotes made single."""
-    quoted = col.rlike('(?s)^".*"$') & (F.length(col) >= 2)
+    quoted = col.startswith('"') & col.endswith('"') & (F.length(col) >= 2)
     inner = col.substr(F.lit(2), F.length(col) - 2)
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(col)
 

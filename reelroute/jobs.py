@@ -22,3 +22,18 @@ def _collect(*modules) -> dict[str, Job]:
 
 
 JOBS: dict[str, Job] = _collect(films, flights, ingest, fare_model, streaming)
+
+
+def _written(job: Job, write: Callable[[DataFrame, str], None]) -> Callable[[SparkSession, str, str], None]:
+    return lambda spark, tables, out: write(job(spark, tables), out)
+
+
+#: Jobs whose result has a file format of its own, and how each writes it to a folder.
+OWN_FORMATS: dict[str, Callable[[SparkSession, str, str], None]] = {
+    "clean_films": _written(films.clean_films_job, films.write_clean_films),
+    "score_unique_labels": _written(films.score_unique_labels_job, films.write_unique_labels),
+    "enrich_films": _written(films.enrich_films_job, films.write_joined_films),
+    "load_itineraries": _written(flights.load_itineraries_job, flights.write_typed_itineraries),
+    "market_structure": _written(flights.market_structure_job, flights.write_routes),
+    "ingest_score_api": ingest.write_score_ingest,
+}

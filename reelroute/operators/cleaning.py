@@ -7,17 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelroute.functions.parse import DIGITS
 from reelroute.functions.text import split_fields, year_prefix
 
 # Positions of the score-file fields (0-based), in file order.
 SCORE_FIELDS = ("title", "year", "rating", "dubious", "imdbid", "id", "submitterid", "date", "visible")
-# Field patterns of a valid score record; each must match the whole field.
-SCORE_RULES: Mapping[int, str] = {
-    1: r"^[0-9]+$",
-    2: r"^[0-3]$",
-    3: r"^(1\.0|0\.0)$",
-    4: r"^[0-9]+$",
-}
+# Fields of a valid score record that hold only ASCII digits, and the values allowed in others.
+DIGIT_FIELDS = (1, 4)
+ALLOWED_VALUES: Mapping[int, Sequence[str]] = {2: ("0", "1", "2", "3"), 3: ("0.0", "1.0")}
 CLEAN_COLUMNS = ("title", "year", "score", "dubious", "imdb_id", "year_submitted")
 
 
@@ -43,11 +40,15 @@ def has_field_count(fields: str | Column, n: int) -> Column:
     return F.size(arr) == n
 
 
-def matches_rules(fields: str | Column, rules: Mapping[int, str], min_length: Mapping[int, int] | None = None) -> Column:
-    """True when every listed field matches its anchored pattern and is longer than its minimum."""
+def matches_rules(
+    fields: str | Column, digits: Sequence[int], allowed: Mapping[int, Sequence[str]], min_length: Mapping[int, int] | None = None
+) -> Column:
+    """True when the listed fields are all digits, have an allowed value, or are longer than their minimum."""
     cond = F.lit(True)
-    for i, pattern in rules.items():
-        cond = cond & F.coalesce(field(fields, i).rlike(pattern), F.lit(False))
+    for i in digits:
+        cond = cond & F.coalesce(field(fields, i).rlike(DIGITS), F.lit(False))
+    for i, values in allowed.items():
+        cond = cond & F.coalesce(field(fields, i).isin(*values), F.lit(False))
     for i, n in (min_length or {}).items():
         cond = cond & F.coalesce(F.length(field(fields, i)) > n, F.lit(False))
     return cond
@@ -55,7 +56,7 @@ def matches_rules(fields: str | Column, rules: Mapping[int, str], min_length: Ma
 
 def valid_score_record(fields: str | Column) -> Column:
     """Nine fields; numeric year and film id; score 0-3; dubious 0.0 or 1.0; a dated submission."""
-    return has_field_count(fields, 9) & matches_rules(fields, SCORE_RULES, {7: 4})
+    return has_field_count(fields, 9) & matches_rules(fields, DIGIT_FIELDS, ALLOWED_VALUES, {7: 4})
 
 
 def project_score_record(fields: str | Column) -> list[Column]:
@@ -91,8 +92,3 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop the named columns; names that are absent are ignored."""
     return df.drop(*names)
-
-
-def cast_columns(df: DataFrame, parsers: Mapping[str, Column]) -> DataFrame:
-    """Replace columns by parsed versions (each value a guarded, non-raising expression)."""
-    return df.withColumns(dict(parsers))

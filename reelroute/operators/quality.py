@@ -195,11 +195,9 @@ def endpoint_figures(
 
 
 def nonstop_figures(df: DataFrame, flag: str = "isNonStop", legs: str = "segmentsDepartureTimeRaw") -> list[Figure]:
-    """Rows flagged nonstop that list more than one departure; 0 without the list column."""
-    if not _has(df, flag):
+    """Rows flagged nonstop that list more than one departure."""
+    if not _has(df, flag, legs):
         return []
-    if legs not in df.columns:
-        return [Figure("contradictions", None, F.lit(0).cast("bigint"))]
     return [Figure("contradictions", None, F.count_if(to_bool(F.col(flag)) & (count_elements(F.col(legs)) > 1)))]
 
 

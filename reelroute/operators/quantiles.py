@@ -4,17 +4,17 @@ Spark's ``percentile`` aggregate merges every task's map of distinct values into
 task, which does not survive a large input with many distinct values. Here the work is:
 
 1. a distributed count per (group, value), combined on the map side;
-2. values grouped into order-preserving buckets, ``sign(v) * floor(log(1 + |v|) * resolution)``,
-   each about 1.6% of the magnitude wide at the default resolution, and each bucket's total
-   turned into an offset by a running sum over the bucket totals of its group;
+2. values grouped into order-preserving buckets by the logarithm of their magnitude, each about
+   1.6% of the magnitude wide at the default resolution, and each bucket's total turned into an
+   offset by a running sum over the bucket totals of its group;
 3. a running sum over the histogram rows of one bucket, plus the bucket's offset, giving every
    distinct value its position range;
 4. per group and probability, the two order statistics around ``p * (n - 1)``, interpolated
    linearly (the definition ``percentile`` and NumPy use).
 
 No window ever spans a whole group's values, the bucket function needs no pass over the data,
-and the table joined back (bucket offsets) has one row per group and bucket: a few thousand at
-most for values up to 1e18.
+and the table joined back (bucket offsets) has one row per group and bucket, a few thousand for
+values between 1e-18 and 1e18.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RESOLUTION = 64
+# Makes the natural logarithm of every positive double positive.
+LEAST_LOG = 745
 _V, _C, _CUM, _N, _B = "__value", "__count", "__cum", "__n", "__bucket"
 
 
@@ -40,8 +42,13 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra:
 
 
 def value_bucket(v: Column, resolution: int = RESOLUTION) -> Column:
-    """An order-preserving integer bucket of a double: never decreases as the value grows."""
-    return (F.signum(v) * F.floor(F.log1p(F.abs(v)) * resolution)).cast("bigint")
+    """An order-preserving integer bucket of a double: never decreases as the value grows.
+
+    Buckets follow the logarithm of the magnitude, shifted so that it is positive for every double;
+    small values such as shares spread over as many buckets as large ones.
+    """
+    magnitude = F.floor((F.log(F.abs(v)) + LEAST_LOG) * resolution)
+    return (F.signum(v) * F.coalesce(magnitude, F.lit(0))).cast("bigint")
 
 
 def quantile_table(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelroute.session import checkpoint_root
+from reelroute.session import checkpoint_root, stored
 
 _PART = "__part"
 _POS = "__pos"
@@ -60,7 +60,8 @@ def append_by_name(base: DataFrame, more: DataFrame) -> DataFrame:
 def attach(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left many-to-one join: every row of ``df`` once, with the lookup's columns or NULLs.
 
-    ``lookup`` must be unique on ``keys``. The join strategy is left to adaptive execution,
-    which broadcasts the lookup only when its measured size is under the broadcast threshold.
+    ``lookup`` must be unique on ``keys``. It is stored first: the join is then planned by its real
+    size, and adaptive execution may split the rows of a very frequent key over several tasks,
+    which it does not do above an aggregate.
     """
-    return df.join(lookup, list(keys), "left")
+    return df.join(stored(lookup, "lookup"), list(keys), "left")

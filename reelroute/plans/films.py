@@ -21,6 +21,7 @@ from reelroute.operators.cleaning import (
     with_fields,
 )
 from reelroute.operators.summaries import (
+    five_stats,
     frequency,
     grouped_stats,
     mean_of,
@@ -286,25 +287,56 @@ def score_trends_report(clean: DataFrame) -> DataFrame:
     )
 
 
+STATS = ("count", "min", "max", "mean", "stddev")
+
+
 def film_stats_report(joined: DataFrame) -> DataFrame:
-    """The joined-film analysis as one long table: score mix, mean, years, pivot and statistics."""
-    rating = [f"rating_{s}" for s in ("count", "min", "max", "mean", "stddev")]
-    votes = [f"votes_{s}" for s in ("count", "min", "max", "mean", "stddev")]
-    joined_rows = joined.agg(F.count(F.lit(1)).alias("film_count"))
-    return union_all(
-        [
-            figures(joined_rows, "enrich_films", [], ["film_count"]),
-            figures(score_distribution(joined), "score_distribution_joined", ["score"], ["film_count"]),
-            figures(mean_score(joined), "mean_score", [], ["mean_score"]),
-            figures(films_by_submission_year(joined), "films_by_submission_year", ["year_submitted"], ["film_count"]),
-            figures(films_by_year_score(joined), "films_by_year_score", ["year", "score"], ["film_count"]),
-            figures(score_pivot_by_year(joined), "score_pivot_by_year", ["year"], [f"score_{s}" for s in SCORE_LEVELS]),
-            figures(rating_stats_by_score(joined), "rating_stats_by_score", ["score"], rating),
-            figures(votes_stats_by_score(joined), "votes_stats_by_score", ["score"], votes),
-            figures(rating_stats_by_decade_score(joined), "rating_stats_by_decade_score", ["decade", "score"], rating),
-            figures(votes_stats_by_decade_score(joined), "votes_stats_by_decade_score", ["decade", "score"], votes),
-        ]
+    """The joined-film analysis as one long table: score mix, mean, years, pivot and statistics.
+
+    One aggregate over several groupings makes all sections, so films and metadata are joined once.
+    """
+    rating, votes = ([f"{prefix}_{s}" for s in STATS] for prefix in ("rating", "votes"))
+    pivot = [f"score_{s}" for s in SCORE_LEVELS]
+    # section, grouping keys, figures by metric
+    sections: list[tuple[str, tuple[str, ...], dict[str, str]]] = [
+        ("enrich_films", (), {"film_count": "film_count"}),
+        ("mean_score", (), {"mean_score": "mean_score"}),
+        ("score_distribution_joined", ("score",), {"film_count": "film_count"}),
+        ("rating_stats_by_score", ("score",), {m: m for m in rating}),
+        ("votes_stats_by_score", ("score",), {m: m for m in votes}),
+        ("films_by_submission_year", ("year_submitted",), {"film_count": "film_count"}),
+        ("score_pivot_by_year", ("year",), {m: m for m in pivot}),
+        ("films_by_year_score", ("year", "score"), {"film_count": "film_count"}),
+        # the rating count per decade and score is of scored rows, rated or not
+        ("rating_stats_by_decade_score", ("decade", "score"), {m: m for m in rating} | {"rating_count": "scored"}),
+        ("votes_stats_by_decade_score", ("decade", "score"), {m: m for m in votes}),
+    ]
+    keys = ("score", "year_submitted", "year", "decade")
+    groupings = list(dict.fromkeys(grouping for _, grouping, _ in sections))
+    told = joined.select(*keys, "imdb_rating", "imdb_votes", F.col("score").alias("level"))
+    grouped = told.groupingSets([[F.col(k) for k in g] for g in groupings], *keys).agg(
+        F.grouping_id(*keys).alias("grouping"),
+        F.count(F.lit(1)).alias("film_count"),
+        F.avg("level").alias("mean_score"),
+        F.count("level").alias("scored"),
+        *five_stats("imdb_rating", "rating"),
+        *five_stats("imdb_votes", "votes"),
+        *[F.count_if(F.col("level") == s).alias(f"score_{s}") for s in SCORE_LEVELS],
     )
+    none = F.array().cast("array<struct<section:string,metric:string,subject:string,value:double>>")
+    rows = []
+    for section, grouping, figures_ in sections:
+        subject = F.concat_ws(",", *[F.col(k).cast("string") for k in grouping]) if grouping else F.lit(None).cast("string")
+        own = F.array(*[
+            F.struct(
+                F.lit(section).alias("section"), F.lit(metric).alias("metric"), subject.alias("subject"),
+                F.col(source).cast("double").alias("value"),
+            )
+            for metric, source in figures_.items()
+        ])
+        mask = sum((k not in grouping) << (len(keys) - 1 - i) for i, k in enumerate(keys))
+        rows.append(F.when(F.col("grouping") == mask, own).otherwise(none))
+    return grouped.select(F.inline(F.concat(*rows)))
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables

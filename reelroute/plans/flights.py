@@ -344,25 +344,32 @@ def _quantile_sections(raw: DataFrame) -> list[DataFrame]:
     return out
 
 
+def _missing_market(raw: DataFrame, routes: DataFrame) -> DataFrame:
+    """Percentage of itineraries whose route has no concentration and no class."""
+    rows = raw.groupBy(*[F.col(c).alias(k) for c, k in zip(MARKET, ROUTE_KEYS)]).agg(F.count(F.lit(1)).alias("rows"))
+    known = rows.join(routes, list(ROUTE_KEYS), "left")
+    added = ("hhi", "market_type")
+    missing = [F.try_divide(F.sum(F.when(F.col(c).isNull(), F.col("rows")).otherwise(0)) * 100.0, F.sum("rows")).alias(c) for c in added]
+    return _long(known.agg(*missing), [("missingness", "missing_pct", c, F.col(c)) for c in added])
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """The nine-part audit as ``(section, metric, subject, value)`` rows.
 
-    Route concentration is attached first and the counting and moment checks, missingness
-    included, share one aggregate pass over the attached table, so missingness covers ``hhi``
-    and ``market_type``. All quartiles, medians and fences come from one histogram pass; the
-    distinct-key count and the route classes are the other branches. Those branches read only
-    raw columns, and the left join keeps every raw row once, so they skip the join. Checks
-    whose columns are absent contribute nothing.
+    The counting and moment checks, missingness included, share one aggregate pass over the raw
+    table, and all quartiles, medians and fences come from one histogram pass. The distinct-key
+    count, the route classes and the share of itineraries without a route class are the other
+    branches; the last one joins counts per route, never whole itineraries. Checks whose columns
+    are absent contribute nothing.
     """
-    attached = with_market(raw)
     labels: list[tuple[str, str, str | None, Column]] = []
     aggs: list[Column] = []
     for section, make in SCALAR_CHECKS:
-        for fig in make(attached):
+        for fig in make(raw):
             alias = f"f{len(aggs)}"
             aggs.append(fig.value.alias(alias))
             labels.append((section, fig.metric, fig.subject, F.col(alias)))
-    parts = [_long(attached.agg(*aggs), labels)] if aggs else []
+    parts = [_long(raw.agg(*aggs), labels)] if aggs else []
     parts += _quantile_sections(raw)
     dup = q.duplicate_figures(raw)
     if dup:
@@ -371,6 +378,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
     if all(c in raw.columns for c in (*MARKET, CARRIER)):
         routes = market_structure(raw)
         parts.append(_table_figures(market_type_distribution(routes), "market_type_distribution", "market_type", ["route_pct"]))
+        parts.append(_missing_market(raw, routes))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -51,6 +51,11 @@ def _responses(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "score_responses")
 
 
+def write_score_ingest(spark: SparkSession, tables: str, out_dir: str) -> None:
+    """The listing and the details of the last listed films as indexed CSV files."""
+    run_score_ingest(spark, _responses(spark, tables), out_dir)
+
+
 def ingest_score_api_job(spark: SparkSession, tables: str) -> DataFrame:
     """The flattened, indexed listing table."""
     return r.listing_rows(_responses(spark, tables))

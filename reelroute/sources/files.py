@@ -13,6 +13,9 @@ from reelroute.operators.relational import with_row_index
 # Text that a pandas-style CSV reader loads as missing.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "<NA>")
 
+# Types that the values of a CSV column may turn out to have, narrowest first; text is the last resort.
+TYPE_LADDER = ("int", "bigint", "double", "boolean", "date", "timestamp")
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder that holds ``<name>.parquet`` per table."""
@@ -35,23 +38,30 @@ def csv_scan_typed(
 ) -> DataFrame:
     """CSV with a header and typed columns; the missing-value tokens become NULL.
 
-    With no schema the types are inferred, which costs an extra pass over the files.
+    With no schema, each column gets the first of TYPE_LADDER that all its other values parse as,
+    which costs an extra pass over the files.
     """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    raw = csv_scan(spark, path, quoted=True)
+    tokens = [t for t in null_tokens if t]
+    text = raw.select(*[F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns])
     if schema is not None:
-        reader = reader.schema(schema)
+        wanted = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        kinds = {field.name: field.dataType for field in wanted.fields}
     else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    tokens = [t for t in null_tokens if t]
-    return df.select(
-        *[
-            F.when(F.col(f"`{c}`").cast("string").isin(*tokens), F.lit(None).cast(t)).otherwise(F.col(f"`{c}`")).alias(c)
-            if t == "string"
-            else F.col(f"`{c}`")
-            for c, t in df.dtypes
-        ]
-    )
+        kinds = _inferred(text)
+    return text.select(*[F.col(f"`{c}`").try_cast(kind).alias(c) for c, kind in kinds.items()])
+
+
+def _inferred(text: DataFrame) -> dict[str, str]:
+    columns = text.columns
+    unread = [
+        F.count_if(F.col(f"`{c}`").isNotNull() & F.col(f"`{c}`").try_cast(kind).isNull()).alias(f"{i} {kind}")
+        for i, c in enumerate(columns)
+        for kind in TYPE_LADDER
+    ]
+    seen = text.agg(*unread, *[F.count(f"`{c}`").alias(str(i)) for i, c in enumerate(columns)]).first()
+    fits = lambda i: (kind for kind in TYPE_LADDER if seen[str(i)] and not seen[f"{i} {kind}"])
+    return {c: next(fits(i), "string") for i, c in enumerate(columns)}
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from reelroute.operators.relational import top_rows, with_row_index
 LISTING = "all_movies"
 DETAIL = "movie_by_imdbid"
 OK = 200
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _LISTING_FIELDS = "struct<title variant, year variant, rating variant, imdbid variant, id variant>"
@@ -50,7 +50,7 @@ def json_integral(v: Column, dtype: str = "int") -> Column:
     """A JSON number with no fractional part (``1999`` or ``1999.0``), else NULL."""
     t = json_type(v)
     as_double = F.try_variant_get(v, "$", "double")
-    whole = t.isin(*_INT_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    whole = t.isin(*_INT_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)\z")
     fractional = t.rlike(r"^(DECIMAL|DOUBLE|FLOAT)")
     return (
         F.when(whole, F.try_variant_get(v, "$", dtype))
@@ -61,7 +61,7 @@ def json_integral(v: Column, dtype: str = "int") -> Column:
 def digits_or_integer(v: Column) -> Column:
     """A JSON integer, or a JSON string of ASCII digits, as an int; else NULL."""
     text = json_string(v)
-    return F.coalesce(json_integer(v, "int"), F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int")))
+    return F.coalesce(json_integer(v, "int"), F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int")))
 
 
 def timestamp_text(col: Column) -> Column:
@@ -74,6 +74,18 @@ def timestamp_text(col: Column) -> Column:
     return F.when(col.rlike(TIMESTAMP_TEXT), made)
 
 
+def whole_json(body: Column, kind: str) -> Column:
+    """The body as one JSON value of a type, NULL if anything else stands in it.
+
+    A parser stops at the end of the first value, so the body is read as the only element of a list
+    and as the only field of an object; text behind the value breaks at least one of them. Of a
+    repeated key the last value counts.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>")
+    held = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), f"body {kind}")["body"]
+    return F.when((F.size(listed) == 1) & F.get(listed, 0).isNotNull(), held)
+
+
 def listing_elements(responses: DataFrame) -> DataFrame:
     """Objects of the saved listing pages with their page and dense position in the page.
 
@@ -81,7 +93,7 @@ def listing_elements(responses: DataFrame) -> DataFrame:
     JSON objects are skipped before positions are assigned.
     """
     pages = responses.where((F.col("endpoint") == LISTING) & (F.col("http_status") == OK))
-    arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    arr = whole_json(F.col("body"), "array<variant>")
     objects = F.filter(arr, lambda e: json_type(e).startswith("OBJECT"))
     exploded = pages.select("response_id", F.posexplode(objects).alias("pos", "element"))
     fields = F.try_variant_get(F.col("element"), "$", _LISTING_FIELDS)
@@ -105,8 +117,7 @@ def listing_rows(responses: DataFrame) -> DataFrame:
 def detail_records(responses: DataFrame) -> DataFrame:
     """Typed records of successful single-film responses whose body is one JSON object."""
     details = responses.where((F.col("endpoint") == DETAIL) & (F.col("http_status") == OK))
-    v = F.try_parse_json("body")
-    obj = F.when(json_type(v).startswith("OBJECT"), F.try_variant_get(v, "$", _DETAIL_FIELDS))
+    obj = whole_json(F.col("body"), _DETAIL_FIELDS)
     typed = details.select("response_id", "fetched_at", "requested_imdbid", obj.alias("o")).where(
         F.col("o").isNotNull()
     )
@@ -144,15 +155,14 @@ def latest_details(details: DataFrame) -> DataFrame:
     return latest.select("imdbid", "m.response_id", *[F.col(f"m.{c}").alias(c) for c in payload])
 
 
-def detail_lookup(keys: DataFrame, details: DataFrame, bounded_keys: bool = False) -> DataFrame:
+def detail_lookup(keys: DataFrame, details: DataFrame, few_keys: bool = False) -> DataFrame:
     """For each distinct key (``imdbid``), its latest detail fields or NULLs (a left lookup).
 
-    With ``bounded_keys`` the caller vouches that ``keys`` is small (a top-n list), so it is
-    broadcast to pre-filter the details before aggregating.
+    With ``few_keys`` the details are narrowed down to the keys before they are aggregated.
     """
     distinct_keys = keys.select("imdbid").distinct()
-    if bounded_keys:
-        wanted = F.broadcast(distinct_keys.where(F.col("imdbid").isNotNull()))
+    if few_keys:
+        wanted = distinct_keys.where(F.col("imdbid").isNotNull())
         details = details.join(wanted, trim_space(details["requested_imdbid"]) == wanted["imdbid"], "left_semi")
     latest = latest_details(details)
     out = distinct_keys.join(latest, "imdbid", "left")
@@ -171,7 +181,7 @@ def last_listed_details(responses: DataFrame, n: int = 9) -> DataFrame:
         F.row_number().over(Window.orderBy(F.desc("response_id"), F.desc("pos"))).cast("int").alias("fetch_order"),
         "imdbid",
     )
-    found = detail_lookup(numbered, detail_records(responses), bounded_keys=True).drop("response_id")
+    found = detail_lookup(numbered, detail_records(responses), few_keys=True).drop("response_id")
     out = numbered.join(found, "imdbid", "left")
     cols = ["fetch_order", "imdbid", "title", "year", "rating", "dubious", "id", "submitterid", "date", "visible"]
     return out.select(*cols).orderBy("fetch_order")

@@ -1,4 +1,4 @@
-"""Fare model: every row is scored and the held-out error beats a per-route median guess."""
+"""Fare model: every row is scored, and held-out searches are priced better than by route medians."""
 
 from __future__ import annotations
 
@@ -8,30 +8,23 @@ from reelroute.plans import fare_model
 from reelroute.sources.files import read_table
 
 
-def test_held_out_error_beats_route_medians(spark, sf001):
-    raw = read_table(spark, sf001, "itineraries")
-    predictions = fare_model.fare_prediction(raw)
+def test_every_row_gets_a_fare(spark, sf0001):
+    raw = read_table(spark, sf0001, "itineraries")
+    predictions = fare_model.fare_prediction(raw, max_iter=2)
     assert predictions.count() == raw.count()
     assert predictions.where(F.col("predicted_fare").isNull()).count() == 0
-    model_mae = fare_model.holdout_errors(predictions).collect()[0].mae
-
-    features = fare_model.fare_features(raw)
-    train = features.where(~F.col("held_out"))
-    overall = train.agg(F.median("total_fare")).collect()[0][0]
-    per_route = train.groupBy("origin", "destination").agg(F.median("total_fare").alias("guess"))
-    test = features.where(F.col("held_out") & F.col("total_fare").isNotNull())
-    baseline_mae = (
-        test.join(per_route, ["origin", "destination"], "left")
-        .agg(F.avg(F.abs(F.coalesce("guess", F.lit(overall)) - F.col("total_fare"))))
-        .collect()[0][0]
-    )
-    assert model_mae < 0.9 * baseline_mae
-
-
-def test_split_is_stable(spark, sf0001):
-    raw = read_table(spark, sf0001, "itineraries")
-    a = fare_model.fare_features(raw).select("leg_id", "held_out")
-    b = fare_model.fare_features(raw.repartition(3)).select("leg_id", "held_out")
-    assert a.exceptAll(b).count() == 0
-    share = a.agg(F.avg(F.col("held_out").cast("double"))).collect()[0][0]
-    assert 0.1 < share < 0.3
+
+
+def test_held_out_error_beats_route_medians(spark, sf001):
+    raw = read_table(spark, sf001, "itineraries")
+    error = fare_model.fare_prediction_error(raw).first()
+    assert error.train_rows + error.held_out_rows == raw.where("totalFare is not null and not isnan(totalFare)").count()
+    assert error.held_out_rows > 0 and error.model_mae < 0.8 * error.baseline_mae
+
+
+def test_any_number_of_airports(spark, sf001):
+    raw = read_table(spark, sf001, "itineraries")
+    many = raw.withColumn("startingAirport", F.concat(F.lit("A"), F.pmod(F.xxhash64("legId", "totalFare"), F.lit(1000))))
+    error = fare_model.fare_prediction_error(many).first()
+    assert many.select("startingAirport").distinct().count() > 300
+    assert error.model_mae < error.baseline_mae

@@ -186,12 +186,36 @@ def test_audit_of_an_empty_table(spark):
     assert report[("price_outliers", "outliers", None)] == 0
 
 
-def test_absent_columns_are_skipped(spark):
-    df = itins(spark, [{"legId": "a", "totalFare": 1.0}]).drop("segmentsDistance", "totalTravelDistance")
-    sections = {r.section for r in flights.quality_report(
-        df.withColumn("startingAirport", F.lit("A"))
-        .withColumn("destinationAirport", F.lit("B"))
-        .withColumn("segmentsAirlineCode", F.lit("X"))
-    ).collect()}
-    assert "distance_check" not in sections and "duration_check" not in sections
-    assert "fare_check" in sections and "market_type_distribution" in sections
+#: The checks that need each column; a column that is missing takes exactly these out of the report.
+NEEDED_BY = {
+    "legId": {"duplicate_leg_check"},
+    "searchDate": {"date_check", "booking_window_check"},
+    "flightDate": {"date_check", "booking_window_check"},
+    "startingAirport": {"endpoint_check", "market_type_distribution"},
+    "destinationAirport": {"endpoint_check", "market_type_distribution"},
+    "travelDuration": {"duration_check"},
+    "isRefundable": {"refundable_uplift"},
+    "isNonStop": {"nonstop_check", "nonstop_premium"},
+    "totalFare": {"fare_check", "refundable_uplift", "nonstop_premium", "cabin_ladder", "price_outliers"},
+    "baseFare": {"fare_check"},
+    "seatsRemaining": {"seats_check"},
+    "totalTravelDistance": {"distance_check"},
+    "segmentsDepartureTimeRaw": {"nonstop_check"},
+    "segmentsArrivalAirportCode": {"endpoint_check"},
+    "segmentsDepartureAirportCode": {"endpoint_check"},
+    "segmentsAirlineCode": {"market_type_distribution"},
+    "segmentsDurationInSeconds": {"duration_check"},
+    "segmentsDistance": {"distance_check"},
+    "segmentsCabinCode": {"cabin_ladder"},
+}
+
+
+def test_a_missing_column_takes_out_its_checks_only(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/itineraries.parquet").limit(60).checkpoint()
+
+    def sections(df):
+        return {r.section for r in flights.quality_report(df).select("section").distinct().collect()}
+
+    whole = sections(raw)
+    gone = {name: whole - sections(raw.drop(name)) for name in raw.columns}
+    assert gone == {name: NEEDED_BY.get(name, set()) for name in raw.columns}

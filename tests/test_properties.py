@@ -17,13 +17,13 @@ def python_split(line: str) -> list[str]:
     """Split at commas followed by an even number of quotes, then drop trailing empty fields."""
     if line == "":
         return [""]
-    parts = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', line)
+    parts = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*\Z)', line)
     while parts and parts[-1] == "":
         parts.pop()
     return parts
 
 
-lines = st.text(alphabet=st.sampled_from(list('ab,"  é')), min_size=0, max_size=25)
+lines = st.text(alphabet=st.sampled_from(list('ab,,""  é\r\n\x85\u2028')), min_size=0, max_size=25)
 
 
 @settings(max_examples=20, deadline=None)
