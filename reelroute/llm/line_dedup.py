@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelroute.llm.cuckoo import CuckooFilter
-from reelroute.llm.texts import SPACES, filled, flat, owners, sliced, summed
+from reelroute.llm.texts import SPACES, filled, flat, owners, sliced, slices, summed
 from reelroute.session import stored
 
 MIN_CHARS, MIN_DOCS = 20, 3
@@ -226,7 +226,11 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, doc_id: str = "doc_id
 
     @F.arrow_udf(result)
     def without(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        return _without(filled(texts), gone)
+        done, at = [], 0
+        for part in slices(filled(texts)):
+            done.append(_without(part, gone.slice(at, len(part))))
+            at += len(part)
+        return pa.concat_arrays(done) if done else _without(texts, gone)
 
     listed = repeated_references(index).groupBy("doc_id").agg(F.collect_list(F.struct("high", "low")).alias("_gone"))
     listed = listed.withColumnRenamed("doc_id", "_doc")
