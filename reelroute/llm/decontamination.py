@@ -78,6 +78,8 @@ def _automaton(items: tuple[tuple[int, str], ...]) -> ahocorasick.Automaton:
 def leaks(text: str, items: tuple[tuple[int, str], ...]) -> dict[int, int]:
     """The items that a plain text holds within their error budget, with their fewest edits."""
     begins = defaultdict(set)
+    if not items:
+        return {}
     for end, own in _automaton(items).iter(text):
         for index, behind in own:
             begins[index].add(end + 1 - behind)
