@@ -15,6 +15,8 @@ SCORE_FIELDS = ("title", "year", "rating", "dubious", "imdbid", "id", "submitter
 # Fields of a valid score record that hold only ASCII digits, and the values allowed in others.
 DIGIT_FIELDS = (1, 4)
 ALLOWED_VALUES: Mapping[int, Sequence[str]] = {2: ("0", "1", "2", "3"), 3: ("0.0", "1.0")}
+# A field that must be longer than so many characters.
+MIN_LENGTH: Mapping[int, int] = {7: 4}
 CLEAN_COLUMNS = ("title", "year", "score", "dubious", "imdb_id", "year_submitted")
 
 
@@ -56,7 +58,18 @@ def matches_rules(
 
 def valid_score_record(fields: str | Column) -> Column:
     """Nine fields; numeric year and film id; score 0-3; dubious 0.0 or 1.0; a dated submission."""
-    return has_field_count(fields, 9) & matches_rules(fields, DIGIT_FIELDS, ALLOWED_VALUES, {7: 4})
+    return has_field_count(fields, 9) & matches_rules(fields, DIGIT_FIELDS, ALLOWED_VALUES, MIN_LENGTH)
+
+
+def broken_rules(fields: str | Column) -> Column:
+    """The names of the fields that keep a record from being valid, in order; only field_count if there aren't nine."""
+    names = {"date": 7, "dubious": 3, "imdb_id": 4, "score": 2, "year": 1}
+    checks = []
+    for name, i in names.items():
+        digits, allowed = [i] if i in DIGIT_FIELDS else [], {i: ALLOWED_VALUES[i]} if i in ALLOWED_VALUES else {}
+        kept = matches_rules(fields, digits, allowed, {i: MIN_LENGTH[i]} if i in MIN_LENGTH else {})
+        checks.append(F.when(~kept, name))
+    return F.when(has_field_count(fields, 9), F.array_compact(F.array(*checks))).otherwise(F.array(F.lit("field_count")))
 
 
 def project_score_record(fields: str | Column) -> list[Column]:

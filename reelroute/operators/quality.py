@@ -61,8 +61,13 @@ def date_value(df: DataFrame, name: str) -> Column:
 
 
 def _violated(rule: Column) -> Column:
-    """Count rows where ``rule`` is not true: a NULL comparison is a violation."""
-    return F.count_if(~F.coalesce(rule, F.lit(False)))
+    """Where ``rule`` is not true: a NULL comparison is a violation."""
+    return ~F.coalesce(rule, F.lit(False))
+
+
+def _counts(violations: dict[str, Column]) -> list[Figure]:
+    """The number of rows with each violation."""
+    return [Figure(name, None, F.count_if(violation)) for name, violation in violations.items()]
 
 
 def run_figures(df: DataFrame, figures: Sequence[Figure]) -> DataFrame:
@@ -87,20 +92,25 @@ def duplicate_figures(df: DataFrame, key: str = "legId") -> list[Figure]:
     ]
 
 
-def fare_figures(df: DataFrame, base: str = "baseFare", total: str = "totalFare") -> list[Figure]:
-    """Rows failing ``base > 0`` and rows failing ``base <= total``; missing fares fail both."""
+def fare_violations(df: DataFrame, base: str = "baseFare", total: str = "totalFare") -> dict[str, Column]:
+    """Where ``base > 0`` and where ``base <= total`` fails; missing fares fail both."""
     if not _has(df, base, total):
-        return []
+        return {}
     b, t = numeric(df, base), numeric(df, total)
-    return [
-        Figure("base_not_positive", None, _violated(b > 0)),
-        Figure("base_above_total", None, _violated(b <= t)),
-    ]
+    return {"base_not_positive": _violated(b > 0), "base_above_total": _violated(b <= t)}
+
+
+def fare_figures(df: DataFrame, base: str = "baseFare", total: str = "totalFare") -> list[Figure]:
+    return _counts(fare_violations(df, base, total))
+
+
+def flag_violations(df: DataFrame, cols: Sequence[str] = FLAG_COLS) -> dict[str, Column]:
+    """Per flag column, where its value is missing or not a recognised flag token."""
+    return {c: to_bool(F.col(c)).isNull() for c in cols if c in df.columns}
 
 
 def flag_figures(df: DataFrame, cols: Sequence[str] = FLAG_COLS) -> list[Figure]:
-    """Per flag column, rows whose value is missing or not a recognised flag token."""
-    return [Figure("invalid_count", c, F.count_if(to_bool(F.col(c)).isNull())) for c in cols if c in df.columns]
+    return [Figure("invalid_count", c, F.count_if(invalid)) for c, invalid in flag_violations(df, cols).items()]
 
 
 def with_quartiles(df: DataFrame, figures: Sequence[Figure], value: Column, prefix: str) -> DataFrame:
@@ -113,6 +123,14 @@ def with_quartiles(df: DataFrame, figures: Sequence[Figure], value: Column, pref
     return base.select(*[qs[n].alias(n) if n in names else F.col(n) for n in summary + rest])
 
 
+def seats_violations(df: DataFrame, col: str = "seatsRemaining") -> dict[str, Column]:
+    """Where the seats are negative or a fraction; a missing number is neither."""
+    if not _has(df, col):
+        return {}
+    seats = numeric(df, col)
+    return {"negative": seats < 0, "non_integer": seats % 1 != 0}
+
+
 def seats_figures(df: DataFrame, col: str = "seatsRemaining") -> list[Figure]:
     """Summary of seats remaining (quartiles aside) plus negative and fractional counts.
 
@@ -122,22 +140,19 @@ def seats_figures(df: DataFrame, col: str = "seatsRemaining") -> list[Figure]:
         return []
     seats = numeric(df, col)
     summary = [Figure(name, None, c) for name, c in moment_stats(seats, "seats_")]
-    return summary + [
-        Figure("negative", None, F.count_if(seats < 0)),
-        Figure("non_integer", None, F.count_if(seats % 1 != 0)),
-    ]
+    return summary + _counts(seats_violations(df, col))
 
 
-def date_figures(df: DataFrame, search: str = "searchDate", flight: str = "flightDate") -> list[Figure]:
+def date_violations(df: DataFrame, search: str = "searchDate", flight: str = "flightDate") -> dict[str, Column]:
     """Unparsable dates in each column (missing counts) and searches after the flight."""
     if not _has(df, search, flight):
-        return []
+        return {}
     s, f = date_value(df, search), date_value(df, flight)
-    return [
-        Figure("bad_search_date", None, F.count_if(s.isNull())),
-        Figure("bad_flight_date", None, F.count_if(f.isNull())),
-        Figure("search_after_flight", None, F.count_if(s > f)),
-    ]
+    return {"bad_search_date": s.isNull(), "bad_flight_date": f.isNull(), "search_after_flight": s > f}
+
+
+def date_figures(df: DataFrame, search: str = "searchDate", flight: str = "flightDate") -> list[Figure]:
+    return _counts(date_violations(df, search, flight))
 
 
 def lead_days(df: DataFrame, search: str = "searchDate", flight: str = "flightDate") -> Column:
@@ -145,6 +160,16 @@ def lead_days(df: DataFrame, search: str = "searchDate", flight: str = "flightDa
     return days_between(date_value(df, search), date_value(df, flight))
 
 
+def booking_window_violations(
+    df: DataFrame, search: str = "searchDate", flight: str = "flightDate", max_days: int = MAX_LEAD_DAYS
+) -> dict[str, Column]:
+    """Where the days from search to flight are below 0 or above ``max_days``."""
+    if not _has(df, search, flight):
+        return {}
+    lead = lead_days(df, search, flight)
+    return {"negative": lead < 0, f"over_{max_days}": lead > max_days}
+
+
 def booking_window_figures(
     df: DataFrame, search: str = "searchDate", flight: str = "flightDate", max_days: int = MAX_LEAD_DAYS
 ) -> list[Figure]:
@@ -153,59 +178,71 @@ def booking_window_figures(
         return []
     lead = lead_days(df, search, flight)
     summary = [Figure(name, None, c) for name, c in moment_stats(lead, "lead_")]
-    return summary + [
-        Figure("negative", None, F.count_if(lead < 0)),
-        Figure(f"over_{max_days}", None, F.count_if(lead > max_days)),
-    ]
+    return summary + _counts(booking_window_violations(df, search, flight, max_days))
+
+
+def leg_count_violations(df: DataFrame, cols: Sequence[str] = SEGMENT_COLS) -> dict[str, Column]:
+    """Where the per-leg lists differ in length (a missing list has length 0)."""
+    counts = [count_elements(F.col(c)) for c in cols if c in df.columns]
+    if not counts:
+        return {}
+    return {"mismatched_rows": F.greatest(*counts) != F.least(*counts) if len(counts) > 1 else F.lit(False)}
 
 
 def leg_count_figures(df: DataFrame, cols: Sequence[str] = SEGMENT_COLS) -> list[Figure]:
-    """Rows whose per-leg lists differ in length (a missing list has length 0), and their share."""
-    present = [c for c in cols if c in df.columns]
-    if not present:
+    """Rows whose per-leg lists differ in length, and their share."""
+    violations = leg_count_violations(df, cols)
+    if not violations:
         return []
-    counts = [count_elements(F.col(c)) for c in present]
-    differs = F.greatest(*counts) != F.least(*counts) if len(counts) > 1 else F.lit(False)
-    mismatched = F.count_if(differs)
+    mismatched = F.count_if(violations["mismatched_rows"])
     return [
         Figure("mismatched_rows", None, mismatched),
         Figure("mismatched_pct", None, F.try_divide(mismatched * 100.0, F.count(F.lit(1)))),
     ]
 
 
-def endpoint_figures(
+def endpoint_violations(
     df: DataFrame,
     departures: str = "segmentsDepartureAirportCode",
     arrivals: str = "segmentsArrivalAirportCode",
     origin: str = "startingAirport",
     destination: str = "destinationAirport",
-) -> list[Figure]:
+) -> dict[str, Column]:
     """First departure against the origin and last arrival against the destination.
 
     A missing value on either side, or both, is a mismatch; inner connections are not checked.
     """
     if not _has(df, departures, arrivals, origin, destination):
-        return []
+        return {}
     start_ok = first_element(F.col(departures)) == F.col(origin)
     end_ok = last_element(F.col(arrivals)) == F.col(destination)
-    return [
-        Figure("start_mismatch", None, _violated(start_ok)),
-        Figure("end_mismatch", None, _violated(end_ok)),
-    ]
+    return {"start_mismatch": _violated(start_ok), "end_mismatch": _violated(end_ok)}
 
 
-def nonstop_figures(df: DataFrame, flag: str = "isNonStop", legs: str = "segmentsDepartureTimeRaw") -> list[Figure]:
-    """Rows flagged nonstop that list more than one departure."""
+def endpoint_figures(df: DataFrame, **columns: str) -> list[Figure]:
+    return _counts(endpoint_violations(df, **columns))
+
+
+def nonstop_violations(df: DataFrame, flag: str = "isNonStop", legs: str = "segmentsDepartureTimeRaw") -> dict[str, Column]:
+    """Where a row flagged nonstop lists more than one departure."""
     if not _has(df, flag, legs):
-        return []
-    return [Figure("contradictions", None, F.count_if(to_bool(F.col(flag)) & (count_elements(F.col(legs)) > 1)))]
+        return {}
+    return {"contradictions": to_bool(F.col(flag)) & (count_elements(F.col(legs)) > 1)}
+
+
+def nonstop_figures(df: DataFrame, flag: str = "isNonStop", legs: str = "segmentsDepartureTimeRaw") -> list[Figure]:
+    return _counts(nonstop_violations(df, flag, legs))
+
+
+def _off(total: Column, parts: Column, tol: float) -> Column:
+    return F.abs(total - parts) > parts * tol
 
 
 def _reconcile(total: Column, parts: Column, tol: float) -> list[Figure]:
     compared = total.isNotNull() & parts.isNotNull()
     return [
         Figure("rows_compared", None, F.count_if(compared)),
-        Figure("violations", None, F.count_if(F.abs(total - parts) > parts * tol)),
+        Figure("violations", None, F.count_if(_off(total, parts, tol))),
     ]
 
 
@@ -218,6 +255,13 @@ def duration_figures(
     return _reconcile(duration_seconds(F.col(total)), list_sum(F.col(parts)), tol)
 
 
+def distance_violations(
+    df: DataFrame, total: str = "totalTravelDistance", parts: str = "segmentsDistance", tol: float = TOLERANCE
+) -> dict[str, Column]:
+    """Where the total distance is off the sum of numeric leg distances by more than ``tol`` of that sum."""
+    return {"violations": _off(numeric(df, total), list_sum(F.col(parts)), tol)} if _has(df, total, parts) else {}
+
+
 def distance_figures(
     df: DataFrame, total: str = "totalTravelDistance", parts: str = "segmentsDistance", tol: float = TOLERANCE
 ) -> list[Figure]:
@@ -227,6 +271,20 @@ def distance_figures(
     return _reconcile(numeric(df, total), list_sum(F.col(parts)), tol)
 
 
+#: The violations that each check counts.
+ROW_CHECKS = {
+    "booking_window_check": booking_window_violations,
+    "date_check": date_violations,
+    "distance_check": distance_violations,
+    "endpoint_check": endpoint_violations,
+    "fare_check": fare_violations,
+    "flag_check": flag_violations,
+    "leg_count_check": leg_count_violations,
+    "nonstop_check": nonstop_violations,
+    "seats_check": seats_violations,
+}
+
+
 def median_gap_table(df: DataFrame, value: str, flag: str) -> DataFrame | None:
     """Exact medians of ``value`` on the true and false sides of ``flag`` and their difference."""
     if not _has(df, value, flag):

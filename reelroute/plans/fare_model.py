@@ -134,9 +134,8 @@ def fare_prediction_error(raw: DataFrame, **params) -> DataFrame:
     A route without training rows is guessed at the median of all of them. One row with the numbers
     of rows; the errors are NULL when nothing is held out.
     """
-    scored = fare_prediction(raw, **params)
-    known = scored.where(F.col("total_fare").isNotNull())
-    train = training_rows(scored)
+    known = fare_prediction(raw.where(q.numeric(raw, "totalFare").isNotNull()), **params)
+    train = training_rows(known)
     medians = quantile_table(train, F.col("total_fare"), [0.5], ["guess"], by=ROUTE)
     overall = quantile_table(train, F.col("total_fare"), [0.5], ["guess"]).scalar()
     guessed = attach(known, medians, ROUTE).withColumn("guess", F.coalesce("guess", overall))
