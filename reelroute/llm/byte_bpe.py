@@ -140,11 +140,30 @@ def decode(ids: Column, ranks_file: bytes) -> Column:
     return content(ids)
 
 
+def encode_and_decode(text: Column, ranks_file: bytes) -> Column:
+    """Ids of a whole text and the bytes they stand for, as a struct (token_ids, decoded).
+
+    Both are made in one Python worker: two functions in a row would keep two workers, each with the
+    vocabulary, for every running task.
+    """
+
+    def of(part: pa.Array, vocabulary: ByteVocabulary) -> pa.Array:
+        ids = encode_texts(part, vocabulary)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids, vocabulary)], names=["token_ids", "decoded"])
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = byte_vocabulary(ranks_file)
+        for texts in batches:
+            yield sliced(lambda part: of(part, vocabulary), texts)
+
+    return both.asNondeterministic()(text)
+
+
 def with_token_ids(docs: DataFrame, ranks_file: bytes, text: str = "text") -> DataFrame:
     """The documents with token_ids, the ids of the whole text, and decoded, the bytes they stand for.
 
     Empty and null texts have no ids. Columns of these names that docs already has are replaced.
     """
-    return docs.withColumn("token_ids", encode(F.col(text), ranks_file)).withColumn(
-        "decoded", decode(F.col("token_ids"), ranks_file)
-    )
+    coded = docs.withColumn("_coded", encode_and_decode(F.col(text), ranks_file))
+    return coded.withColumns({name: F.col("_coded")[name] for name in ("token_ids", "decoded")}).drop("_coded")
