@@ -1,9 +1,9 @@
 """Language-model scores by stupid backoff, computed as joins over n-gram counts.
 
 The score of a word is the share of its n-gram among those with the same first words, or, where the
-corpus doesn't have the n-gram more than once, a fixed part of its score with one word less before
-it. So every n-gram changes the score of its last word by an amount that depends on the n-gram
-alone: its gain over the shorter one. Gains are joined to the n-grams of each document and summed.
+corpus doesn't have the n-gram, a fixed part of its score with one word less before it. So every
+n-gram changes the score of its last word by an amount that depends on the n-gram alone: its gain
+over the shorter one. Gains are joined to the n-grams of each document and summed.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from reelroute.session import stored
 
 #: Words of the longest n-grams, and the part of the shorter n-gram's score that a word falls back to.
 ORDER, BACKOFF = 3, 0.4
-#: Occurrences from which on an n-gram counts as known. A text must not vouch for itself alone.
-MIN_COUNT = 2
 
 GRAM = T.StructType([T.StructField(name, T.LongType()) for name in ("gram", "context", "shorter")])
 
@@ -69,12 +67,12 @@ def ngrams(text: Column, order: int) -> Column:
 
 
 def ngram_gains(grams: DataFrame, n_words: int) -> DataFrame:
-    """(gram, gain) for every n-gram that the corpus of n_words words has at least MIN_COUNT times.
+    """(gram, gain) for every n-gram of the corpus of n_words words, however rare.
 
     The counts are combined before they move, so a very frequent n-gram is no task's burden.
     """
     counted = grams.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("context"), F.min("shorter").alias("shorter"))
-    known = stored(counted.filter(F.col("n") >= MIN_COUNT), "ngram_counts")
+    known = stored(counted, "ngram_counts")
     context = known.select(F.col("gram").alias("context"), F.col("n").alias("n_context"))
     score = F.log(F.col("n") / F.coalesce("n_context", F.lit(n_words)))
     scored = stored(known.join(context, "context", "left").select("gram", "shorter", "n", score.alias("score")), "ngram_scores")
@@ -86,9 +84,9 @@ def ngram_gains(grams: DataFrame, n_words: int) -> DataFrame:
 def score_documents(docs: DataFrame, order: int = ORDER, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) of each document under the n-grams of all documents.
 
-    Words are runs without ASCII white space, in lower case. A word that the corpus has once scores
-    as one word in all. Rows with one doc_id are scored as one document; a document without words
-    has the score 0 and no mean.
+    Words are runs without ASCII white space, in lower case. A document's own n-grams count like
+    all others. Rows with one doc_id are scored as one document; a document without words has the
+    score 0 and no mean.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     grams = own.select("doc_id", F.explode(ngrams(F.col("text"), order)).alias("item")).select("doc_id", "item.*")

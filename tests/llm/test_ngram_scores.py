@@ -3,7 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from math import isclose, log
 
-from reelroute.llm.ngram_scores import BACKOFF, MIN_COUNT, score_documents
+from reelroute.llm.ngram_scores import BACKOFF, score_documents
 
 
 def _plain_scores(docs: dict[int, str], order: int) -> dict[int, float]:
@@ -16,7 +16,7 @@ def _plain_scores(docs: dict[int, str], order: int) -> dict[int, float]:
     def score(gram: tuple[str, ...]) -> float:
         if len(gram) == 1:
             return log(counts[gram] / total)
-        if counts[gram] >= MIN_COUNT:
+        if counts[gram]:
             return log(counts[gram] / counts[gram[:-1]])
         return log(BACKOFF) + score(gram[1:])
 
@@ -42,5 +42,11 @@ def test_scores_equal_word_by_word_backoff(spark):
         assert got[6].mean_log_score is None
 
 
+def test_ngrams_that_occur_once_are_known(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a d")], "doc_id long, text string")
+    got = {row.doc_id: row.log_score for row in score_documents(docs).collect()}
+    assert isclose(got[1], log(2 / 5 * 1 / 2)) and isclose(got[2], log(2 / 5 * 1 / 2))
+
+
 def test_no_documents(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
