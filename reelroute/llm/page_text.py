@@ -9,6 +9,7 @@ expression.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -61,7 +62,11 @@ BLOCKS = frozenset(
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold a page's surroundings, and elements that hold its article.
-AROUND, ARTICLE = frozenset("nav footer aside form menu dialog".split()), frozenset({"article", "main"})
+AROUND, ARTICLE = frozenset("nav footer aside menu dialog".split()), frozenset({"article", "main"})
+#: Parts of the page that are its surroundings by name alone, where an article may still begin, and for certain.
+NAMED, SURROUNDINGS = -1, -2
+#: Words of a block that show that an article has begun in earnest, so that articles in named parts are others.
+RUNNING_WORDS = 10
 #: Class names, ids and roles of a page's surroundings; a longer name may go on after - or _.
 NAMES = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|"
@@ -73,20 +78,28 @@ NAMES = re.compile(
 
 
 class BlockReader(HTMLParser):
-    """Collects (text, part, words, linked words) of each block with text, in page order."""
+    """Collects (text, part, wrapper, words, linked words) of each block with text, in page order.
+
+    A form, or an element that only its name marks as surroundings, may wrap the whole page. So text in
+    a form, and articles in such an element, keep their part, and the wrapper's number is kept with them.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int]] = []
-        self.part, self.hidden, self.in_link = 0, "", False
+        self.blocks: list[tuple[str, int, int, int, int]] = []
+        self.open: list[tuple[str, tuple[int, int]]] = []
+        self.place, self.hidden, self.in_link = (0, 0), "", False
+        self.outer = [0]  # the wrapper around each wrapper; the page is number 0
+        self.begun: set[int] = set()
         self.text: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            self.blocks.append((" ".join(words), self.part, len(words), min(self.linked, len(words))))
+            self.blocks.append((" ".join(words), *self.place, len(words), min(self.linked, len(words))))
+            if self.place[0] == 1 and len(words) >= RUNNING_WORDS:
+                self.begun.add(self.place[1])
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -104,17 +117,23 @@ class BlockReader(HTMLParser):
             self.end_block()
             self.in_link = False
             if tag not in VOID:
-                self.open.append((tag, self.part))
-                self.part = self.part_inside(tag, attrs)
+                self.open.append((tag, self.place))
+                self.place = self.place_inside(tag, attrs)
 
-    def part_inside(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
-        named = tag not in ("html", "body") and any(
+    def place_inside(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, int]:
+        part, wrapper = self.place
+        named = tag not in ("html", "body", "main") and any(
             name in ("class", "id", "role") and value and NAMES.search(value) for name, value in attrs
         )
-        page_header = tag == "header" and self.part == 0
-        if self.part == -1 or tag in AROUND or page_header or (named and tag != "main"):
-            return -1
-        return 1 if tag in ARTICLE else self.part
+        page_header = tag == "header" and part == 0
+        if part == SURROUNDINGS or tag in AROUND or page_header or (named and wrapper in self.begun):
+            return SURROUNDINGS, wrapper
+        if part == NAMED:
+            return 1 if tag in ARTICLE and not named else NAMED, wrapper
+        if named or tag == "form":
+            self.outer.append(wrapper)
+            return NAMED if named else part, len(self.outer) - 1
+        return 1 if tag in ARTICLE else part, wrapper
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in HIDDEN:
@@ -129,7 +148,7 @@ class BlockReader(HTMLParser):
             self.end_block()
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at][0] == tag:
-                    self.part = self.open[at][1]
+                    self.place = self.open[at][1]
                     del self.open[at:]
                     break
 
@@ -141,11 +160,23 @@ class BlockReader(HTMLParser):
 
 
 def read_blocks(html: str) -> list[tuple[str, int, int, int]]:
+    """(text, part, words, linked words) of each block with text, in page order.
+
+    The wrapper with most words outside of links, or the page itself, holds the main text. Other
+    wrappers, unless they are around that one, are forms and side columns: surroundings.
+    """
     reader = BlockReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks
+    sizes = Counter({0: 0})
+    for _, part, wrapper, words, linked in reader.blocks:
+        if part >= 0:
+            sizes[wrapper] += words - linked
+    own = {0, wrapper := max(sizes, key=sizes.get)}
+    while wrapper := reader.outer[wrapper]:
+        own.add(wrapper)
+    return [(text, part if part >= 0 and at in own else -1, words, linked) for text, part, at, words, linked in reader.blocks]
 
 
 BLOCK = T.StructType([T.StructField("text", T.StringType())] + [T.StructField(name, T.DoubleType()) for name in FEATURES])

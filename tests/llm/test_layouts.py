@@ -66,6 +66,23 @@ def test_main_text(spark):
     assert got[2] == got[3] == ""
 
 
+#: Made-up text of an article, and pages that it stands in.
+STORY = "The ferry to the island left an hour late, and nobody on board seemed to mind the wait at all."
+WRAPPED = {
+    "form around a marked article": f"<form id=form1><nav>Home</nav><article><p>{STORY}</p></article><footer>Us</footer></form>",
+    "form around an unmarked page": f"<form id=form1><nav>Home</nav><div><p>{STORY}</p></div><div class=related><article>Next</article></div></form>",
+    "article in a named wrapper": f"<nav>Home</nav><div class=sidebar-right><article><p>{STORY}</p></article><aside>Also read</aside></div>",
+    "main in a named wrapper": f"<div class=sidebar-right><div class=menu>Home</div><main><p>{STORY}</p></main></div>",
+    "long comments": f"<article><p>{STORY}</p></article><div class=comments><article>{STORY} {STORY}</article></div><form>Your name</form>",
+}
+
+
+@pytest.mark.parametrize("page", WRAPPED.values(), ids=WRAPPED.keys())
+def test_wrappers_of_whole_pages(spark, page):
+    table = spark.createDataFrame([(f"<html><body>{page}</body></html>",)], ["html"])
+    assert page_text.with_main_text(table).first().text == STORY
+
+
 def test_unmarked_pages_by_held_out_blocks(spark):
     words = "Plain words that make up one long paragraph of an article without any marks. " * 4
     pages = [
