@@ -3,7 +3,7 @@
 A line fails for its punctuation (it is a short fragment without an end mark, or symbols and
 exclamation marks stand at a large share of its words), as navigation (separators between a few
 words each), or as boilerplate (a legal or site phrase in a short line, or words that mostly repeat
-what the text says elsewhere). Whoever loses more than half of the text was not prose.
+what the text has said before). Whoever loses more than half of the text was not prose.
 """
 
 from __future__ import annotations
@@ -57,21 +57,22 @@ def _marked(lines: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
 
 
-def _repeated_words(ids: np.ndarray, text: np.ndarray, n_known: int) -> np.ndarray:
-    """Marks of the words inside three-word windows that their text holds twice or more."""
-    marks = np.zeros(len(ids), bool)
+def _repeated_words(ids: np.ndarray, text: np.ndarray, n_known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of the words inside three-word windows that their text holds twice or more, and that it held before."""
+    marks, again = np.zeros((2, len(ids)), bool)
     if len(ids) < 3:
-        return marks
+        return marks, again
     pairs = ids[:-1] * n_known + ids[1:]
     if n_known >= 1 << 21:  # three numbers no longer fit into 63 bits
         pairs = np.unique(pairs, return_inverse=True)[1]
     windows = pairs[:-1] * n_known + ids[2:]
     inside = text[:-2] == text[2:]
     earlier, later = repeats(windows[inside], text[:-2][inside])
-    found = np.flatnonzero(inside)[earlier | later]
+    place = np.flatnonzero(inside)
     for shift in range(3):
-        marks[found + shift] = True
-    return marks
+        marks[place[earlier | later] + shift] = True
+        again[place[earlier] + shift] = True
+    return marks, again
 
 
 def judge(texts: pa.Array) -> pa.Array:
@@ -83,7 +84,7 @@ def judge(texts: pa.Array) -> pa.Array:
     line = owners(line_words)
     chars = summed(pc.utf8_length(each).to_numpy(zero_copy_only=False), line, len(lines))
     ids, known = codes(each)
-    repeated = _repeated_words(ids, text[line], len(known))
+    repeated, said_before = _repeated_words(ids, text[line], len(known))
     symbols = _counted(lines, SYMBOLS)
     has_words = line_words > 0
     again, _ = repeats(codes(lines)[0], text)
@@ -92,7 +93,7 @@ def judge(texts: pa.Array) -> pa.Array:
     fragment = (line_words < FRAGMENT_WORDS) & ~_marked(lines, END_MARK)
     punctuation = fragment | (100 * shouts > MAX_MARKS * line_words)
     navigation = 100 * _counted(lines, SEPARATORS) > MAX_SEPARATORS * line_words
-    repetition = 2 * summed(repeated, line, len(lines)) > line_words
+    repetition = 2 * summed(said_before, line, len(lines)) > line_words
     boilerplate = (_marked(lines, PHRASES) & (line_words < PHRASE_WORDS)) | repetition
     fails = has_words & (punctuation | navigation | boilerplate)
 

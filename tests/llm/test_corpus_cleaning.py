@@ -54,6 +54,14 @@ def test_quality_agrees_with_labels(spark, sf001):
     assert all(len(row.cleaned) > 0.6 * len(row.text) for row in rows if row.kept)
 
 
+def test_first_copy_of_a_repeated_line_stays():
+    own = [" ".join(f"word{12 * i + k}" for k in range(12)) + "." for i in range(8)]
+    refrain = "And all the bells of the harbour rang for the boats that came home."
+    row = quality_rules.judge(pa.array(["\n".join([*own[:3], refrain, *own[3:6], refrain, *own[6:]])])).to_pylist()[0]
+    assert row["kept"] and row["n_repeat_words"] >= 26
+    assert row["cleaned"].split("\n") == [*own[:3], refrain, *own[3:]]
+
+
 def _without_repeated_lines(rows: list[tuple[int | None, str]]) -> list[tuple]:
     key = lambda line: _lower(line.strip(SPACES))
     holders = defaultdict(set)
