@@ -7,6 +7,7 @@ only the text around a hit is compared with the item, by Myers' bit-parallel edi
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -22,8 +23,11 @@ from reelroute.llm.texts import sliced
 
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 16
-#: Shorter items occur by chance and don't show a leak.
+#: Shorter items must be held word for word: with an edit they would be found by chance.
 MIN_CHARS = 20
+#: Between letters of scripts written without spaces (Thai to Khmer, kana, Han) a word may end anywhere.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD_EDGE = re.compile(f"^|$|(?<=[ {UNSPACED}])|(?=[ {UNSPACED}])")
 #: Bytes of items that one run over the documents looks for; more items take further runs.
 BLOCK_BYTES = 4 << 20
 
@@ -35,9 +39,14 @@ def plain(texts: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{N}]+", " "), " ")
 
 
+def allowed_edits(item: str) -> int:
+    """The item's error budget."""
+    return len(item) // CHARS_PER_EDIT if len(item) >= MIN_CHARS else 0
+
+
 def pieces(item: str) -> list[tuple[int, str]]:
     """The item cut into one piece more than its error budget, with the place of each."""
-    n = len(item) // CHARS_PER_EDIT + 1
+    n = allowed_edits(item) + 1
     edges = [len(item) * i // n for i in range(n + 1)]
     return [(a, item[a:b]) for a, b in zip(edges, edges[1:])]
 
@@ -86,7 +95,11 @@ def leaks(text: str, items: tuple[tuple[int, str], ...]) -> dict[int, int]:
     found = {}
     for index, places in begins.items():
         number, item = items[index]
-        budget = len(item) // CHARS_PER_EDIT
+        if len(item) < MIN_CHARS:
+            if any(WORD_EDGE.match(text, at) and WORD_EDGE.match(text, at + len(item)) for at in places):
+                found[number] = 0
+            continue
+        budget = allowed_edits(item)
         for first, last in _stretches(sorted(places), 2 * budget):
             edits = fewest_edits(item, text[max(0, first - budget) : last + len(item) + budget])
             if edits <= min(budget, found.get(number, budget)):
@@ -125,7 +138,7 @@ def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[tuple[tuple[i
     for block in range(n_blocks):
         rows = own.filter(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
         texts = plain(pa.array([row.text for row in rows], pa.string())).to_pylist()
-        yield tuple(sorted({(row.item, one) for row, one in zip(rows, texts, strict=True) if len(one) >= MIN_CHARS and row.item is not None}))
+        yield tuple(sorted({(row.item, one) for row, one in zip(rows, texts, strict=True) if one and row.item is not None}))
 
 
 def find_leaks(
@@ -134,8 +147,9 @@ def find_leaks(
     """The pairs (doc_id, item_id, edits) of documents and the items they hold.
 
     Both sides are compared in lower case, letters and digits only. An item counts as held if some
-    stretch of the document is at most one edit per CHARS_PER_EDIT characters away from it. Null
-    texts hold nothing; items without a number or with under MIN_CHARS characters are not looked for.
+    stretch of the document is at most one edit per CHARS_PER_EDIT characters away from it; one
+    with under MIN_CHARS characters must stand there unchanged, as whole words. Null texts hold nothing,
+    and items without a number, which no pair could name, or without letters and digits are left out.
     Repeated documents are reported once each.
     """
     found = [
@@ -146,9 +160,9 @@ def find_leaks(
     return hits.select("doc_id", F.col("hit.item").alias("item_id"), "hit.edits")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """The documents that hold no item, in the columns of docs."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that hold no item, numbered or not, in the columns of docs."""
     clean = docs
-    for block in _blocks(items, item_id, text):
+    for block in _blocks(items.select(F.lit(0).alias("item_id"), text), "item_id", text):
         clean = clean.filter(F.size(_leaked(F.col(text), block)) == 0)
     return clean

@@ -195,7 +195,17 @@ def test_leaks_with_and_without_edits(spark):
     docs = spark.createDataFrame([(doc, text, "x") for doc, text in texts.items()], "doc_id long, text string, edits string")
     items = spark.createDataFrame([(1, item), (2, None), (3, "fox"), (None, item)], "item_id long, text string")
     found = {(row.doc_id, row.item_id): row.edits for row in decontamination.find_leaks(docs, items).collect()}
-    assert found == {(1, 1): 0, (2, 1): 0, (3, 1): 3}
-    assert {row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()} == {4, 5, 6}
+    assert found == {(1, 1): 0, (2, 1): 0, (3, 1): 3} | {(doc, 3): 0 for doc in (1, 2, 3, 4, 5)}
+    assert {row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()} == {6}
+    assert {row.doc_id for row in decontamination.drop_contaminated(docs, items.filter("text != 'fox'")).collect()} == {4, 5, 6}
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == len(texts)
     assert pa.array([""]).equals(decontamination.plain(pa.array(["  -- "])))
+
+
+def test_short_items_and_items_without_number(spark):
+    texts = {1: "Who wrote Emma? Austen.", 2: "Who wrote Emmanuel?", 3: "他问光合作用是什么，没人回答。", 4: "Who wrot Emma?", 5: "A whole sentence that has no number."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = [(1, "who wrote Emma?"), (2, "光合作用是什么？"), (None, "A whole sentence that has no number."), (3, "?!")]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    assert {tuple(row) for row in decontamination.find_leaks(docs, items).collect()} == {(1, 1, 0), (3, 2, 0)}
+    assert {row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()} == {2, 4}
