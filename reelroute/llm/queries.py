@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelroute.llm import byte_bpe, chat, decontamination, line_dedup, ngram_scores, page_text, quality_rules, sharding, simhash, token_counts
+from reelroute.llm import byte_bpe, chat, decontamination, line_dedup, ngram_scores, page_text, piece_bpe, quality_rules, sharding, simhash, token_counts
 
 #: Tokens beyond which a text no longer fits a training window.
 WINDOW_TOKENS = 512
@@ -111,3 +111,15 @@ def token_ids_per_document(spark: SparkSession, tables: str, tokenizers: str | N
         _digest(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def piece_ids_per_document(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as sentencepiece ids with an end id, and decoded again: their number and hashes of both."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    encoded = piece_bpe.with_piece_ids(docs, _tokenizer("piece_bpe_32k.model", tokenizers))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"),
+    )

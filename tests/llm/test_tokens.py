@@ -7,13 +7,14 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import regex
+import sentencepiece
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelroute.llm import byte_bpe, token_counts
+from reelroute.llm import byte_bpe, piece_bpe, token_counts
 from reelroute.llm.pretokens import SPLIT_PATTERN, pretokens
 from tests.llm import odd
 
@@ -59,6 +60,31 @@ def test_ids_equal_the_library_and_decode(texts):
     assert byte_bpe.decode_ids(ids, vocabulary).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(max_examples=100, deadline=None)
+@given(texts=some_texts)
+def test_piece_ids_equal_the_library_and_decode(texts):
+    content = _file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    ids = piece_bpe.encode_texts(pa.array(texts, pa.string()), model := piece_bpe.piece_model(content))
+    assert ids.to_pylist() == (library.encode(texts, add_eos=True) if texts else [])
+    assert piece_bpe.decode_ids(ids, model).to_pylist() == [library.decode(own) for own in ids.to_pylist()]
+
+
+def test_broken_characters_decode_as_in_the_library():
+    model = piece_bpe.piece_model(_file("piece_bpe_32k.model"))
+    ids = [[model.whole.piece_to_id("<0xE6>"), 300, 2], [300, 2]]
+    assert piece_bpe.decode_ids(pa.array(ids, pa.list_(pa.int32())), model).to_pylist() == [model.whole.decode(own) for own in ids]
+
+
+def test_odd_documents_as_pieces(spark):
+    docs, content = odd.documents(spark), _file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    got = piece_bpe.with_piece_ids(docs, content).collect()
+    assert [row.token_ids for row in got] == library.encode([text for _, text in odd.texts(spark)], add_eos=True)
+    assert [row.decoded for row in got] == [library.decode(row.token_ids) for row in got]
+    assert piece_bpe.with_piece_ids(docs.limit(0), content).count() == 0
+
+
 def test_odd_documents(spark):
     docs, texts = odd.documents(spark), odd.texts(spark)
     ranks, content = _file("byte_bpe_multi_50k.tiktoken"), _file("byte_bpe_50k.json").decode()
