@@ -7,6 +7,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Writes the checkpoints of streams. On local disks Spark's default starts a process for every small file.
+CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables: ``spark.checkpoint.dir``.
 
@@ -54,5 +58,6 @@ def local_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.checkpointFileManagerClass", CHECKPOINT_FILES)
         .getOrCreate()
     )
