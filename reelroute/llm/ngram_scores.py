@@ -8,64 +8,18 @@ over the shorter one. Gains are joined to the n-grams of each document and summe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import log
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelroute.llm.texts import codes, sliced, starts, words
+from reelroute.llm.known_ngrams import score_known
+from reelroute.llm.ngram_hashes import ngrams, word_count
 from reelroute.session import stored
 
 #: Words of the longest n-grams, and the part of the shorter n-gram's score that a word falls back to.
 ORDER, BACKOFF = 3, 0.4
 
-GRAM = T.StructType([T.StructField(name, T.LongType()) for name in ("gram", "context", "shorter")])
-
-
-def _mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A hash of an n-gram from those of its first words and its last one."""
-    x = before * np.uint64(0x9E3779B97F4A7C15) + word
-    x ^= x >> np.uint64(32)
-    x *= np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
-
-
-def _grams(texts: pa.Array, order: int) -> pa.Array:
-    """A list of GRAM for each text: its n-grams of 1 to order words, repeats included."""
-    found, lengths = words(pc.utf8_lower(texts))
-    ids, known = codes(found)
-    digest = xxhash.xxh64_intdigest
-    word = np.fromiter(map(digest, known.cast(pa.binary()).to_pylist()), np.uint64, len(known))[ids]
-    place = np.arange(len(word)) - np.repeat(starts(lengths), lengths)
-    gram, context, shorter = (np.zeros((len(word), order), np.uint64) for _ in GRAM)
-    gram[:, 0] = word
-    for n in range(1, order):
-        context[1:, n] = gram[:-1, n - 1]
-        shorter[:, n] = gram[:, n - 1]
-        gram[:, n] = _mixed(context[:, n], word)
-    whole = place[:, None] >= np.arange(order)
-    ends = np.append(0, np.cumsum(whole.sum(axis=1)))[np.append(0, np.cumsum(lengths))]
-    fields = [pa.array(each[whole].view(np.int64)) for each in (gram, context, shorter)]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, names=GRAM.names))
-
-
-def ngrams(text: Column, order: int) -> Column:
-    """The n-grams of a lower-cased text, by hash; none for null."""
-
-    @F.arrow_udf(T.ArrayType(GRAM))
-    def grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield sliced(lambda part: _grams(part, order), texts)
-
-    return grams(text)
-
-
 def ngram_gains(grams: DataFrame, n_words: int) -> DataFrame:
     """(gram, gain) for every n-gram of the corpus of n_words words, however rare.
 
@@ -81,33 +35,34 @@ def ngram_gains(grams: DataFrame, n_words: int) -> DataFrame:
     return stored(scored.join(shorter, "shorter", "left").select("gram", gain.alias("gain")), "ngram_gains")
 
 
-def score_documents(docs: DataFrame, order: int = ORDER, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_words, log_score, mean_log_score) of each document under the n-grams of all documents.
+def score_documents(
+    docs: DataFrame, order: int = ORDER, doc_id: str = "doc_id", text: str = "text", corpus: DataFrame | None = None
+) -> DataFrame:
+    """(doc_id, n_words, log_score, mean_log_score) of each document under the n-grams of a corpus.
 
-    Words are runs without ASCII white space, in lower case. A document's own n-grams count like
-    all others. Rows with one doc_id are scored as one document; a document without words has the
-    score 0 and no mean.
+    Words are runs without ASCII white space, in lower case. The corpus, a table with the same text
+    column, is the documents themselves unless another is given; their own n-grams then count like all
+    others. Under another corpus, n-grams that it lacks fall back to shorter ones, and a word that it
+    lacks counts as one of its words. Rows with one doc_id are scored as one document; a document
+    without words has the score 0 and no mean.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    if corpus is None and order > 1:
+        return _with_mean(score_known(own, order))
     grams = own.select("doc_id", F.explode(ngrams(F.col("text"), order)).alias("item")).select("doc_id", "item.*")
     sizes = stored(own.select("doc_id", word_count(F.col("text")).alias("n_words")), "word_counts")
-    total = sizes.agg(F.sum("n_words")).first()[0] or 1
-    gains = grams.select("doc_id", "gram").join(ngram_gains(grams.drop("doc_id"), total), "gram")
+    known = own if corpus is None else corpus.select(F.coalesce(text, F.lit("")).alias("text"))
+    total = known.agg(F.sum(word_count(F.col("text")))).first()[0] or 1
+    counted = known.select(F.explode(ngrams(F.col("text"), order)).alias("item")).select("item.*")
+    gains = grams.select("doc_id", "gram").join(ngram_gains(counted, total), "gram")
     gained = gains.groupBy("doc_id").agg(F.sum("gain").alias("gained"))
     n, last = F.col("n_words"), order - 1
     steps = F.when(n <= last, n * (n - 1) / 2).otherwise(n * last - last * (last + 1) / 2)
     least = sizes.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(steps * log(BACKOFF) - n * log(total)).alias("least"))
     gained = gained.withColumnRenamed("doc_id", "_doc")
     scored = least.join(gained, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    whole = F.col("least") + F.coalesce("gained", F.lit(0.0))
-    return scored.select("doc_id", "n_words", whole.alias("log_score"), (whole / F.nullif("n_words", F.lit(0))).alias("mean_log_score"))
-
-
-def word_count(text: Column) -> Column:
-    """The number of words of a text."""
+    return _with_mean(scored.select("doc_id", "n_words", (F.col("least") + F.coalesce("gained", F.lit(0.0))).alias("log_score")))
 
-    @F.arrow_udf(T.LongType())
-    def count(texts: pa.Array) -> pa.Array:
-        return sliced(lambda part: pa.array(words(part)[1]), texts)
 
-    return count(text)
+def _with_mean(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0)))
