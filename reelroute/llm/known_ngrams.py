@@ -29,8 +29,8 @@ from reelroute.session import stored
 FREQUENT = 1 / 5000
 #: Bits of the map of n-grams that short texts ask for.
 ASKED_BITS = 1 << 20
-#: Which logarithms a row adds: (of the n-gram's count, of the count of the words before).
-ADDS = np.array([(1, -1), (1, 0), (0, 0), (0, 1)], np.float64)
+#: Kinds of rows. What they add: INNER and FIRST the logarithm of the n-gram's count, ONLY that of the count
+#: of the words before, which INNER takes off.
 INNER, FIRST, LAST, ONLY = range(4)
 
 BLOCKS = "part int, slice long, docs binary, grams binary, kinds binary, ids binary, n_words binary, sums binary"
@@ -111,6 +111,21 @@ def frequent_ngrams(docs: DataFrame, order: int, n_words: int) -> tuple[np.ndarr
     return asked, np.array([exact[gram] for gram in asked.view(np.int64).tolist()], np.int64)
 
 
+def _gains(kind: np.ndarray, gram: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """What each row adds to its text's score, given the logarithms of both counts."""
+    return np.where(kind < LAST, gram, 0) + np.where(kind == ONLY, before, np.where(kind == INNER, -before, 0))
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each key, equal for equal keys, and the count of each number."""
+    order = np.argsort(keys).astype(np.int32)
+    line = keys[order]
+    new = np.append(True, line[1:] != line[:-1])
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(new, dtype=np.int32) - 1
+    return numbers, np.diff(np.append(np.flatnonzero(new), len(keys)))
+
+
 def _summed_by(docs: np.ndarray, gains: np.ndarray) -> tuple[bytes, bytes]:
     """The distinct neighbouring numbers of documents and the sum of each one's gains."""
     begins = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
@@ -131,8 +146,7 @@ def _dealt(order: int, n_parts: int, n_words: int, known: np.ndarray, counts: np
                 before, gram, kind, text, lengths = _rows(texts, order)
                 n_before, n_gram = _times(before, known, counts), _times(gram, known, counts)
                 # frequent words before are known: what is left to count is the n-gram, which may meet by its own hash
-                adds = ADDS[kind] * (n_before > 0)[:, None]
-                gains = adds[:, 0] * np.log(np.maximum(n_gram, 1)) + adds[:, 1] * np.log(np.maximum(n_before, 1))
+                gains = _gains(kind, np.log(np.where(n_before > 0, np.maximum(n_gram, 1), 1)), np.log(np.maximum(n_before, 1)))
                 gains[(kind == FIRST) | (kind == ONLY)] -= np.log(n_words)
                 lone = (n_before > 0) & (n_gram == 0) & (kind < LAST)
                 before, kind = np.where(lone, gram, before), np.where(lone, ONLY, kind)
@@ -177,16 +191,18 @@ def _scored_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _batch(through)
     if not blocks:
         return
-    rows = np.concatenate(packed)
+    rows, kind = np.concatenate(packed), np.concatenate(kinds)
     packed.clear()
     wide = np.zeros((len(rows), 8), np.uint8)
     wide[:, :6] = rows[:, :6]
-    before, n_before = np.unique(wide.view("<u8").ravel(), return_inverse=True, return_counts=True)[1:]
+    before, n_before = _numbered(wide.view("<u8").ravel())
     wide[:, :5], wide[:, 5:] = rows[:, 6:], 0
-    gram = wide.view("<u8").ravel() | before.astype(np.uint64) << np.uint64(40)
-    times = np.unique(gram, return_inverse=True, return_counts=True)
-    adds = ADDS[np.concatenate(kinds)]
-    gains = adds[:, 0] * np.log(times[2][times[1]]) + adds[:, 1] * np.log(n_before[before])
+    del rows
+    gram = wide.view("<u8").ravel()
+    gram |= before.astype(np.uint64) << np.uint64(40)
+    each, n_gram = _numbered(gram)
+    del wide, gram
+    gains = _gains(kind, np.log(n_gram)[each], np.log(n_before)[before])
     at = 0
     for own, listed in blocks:
         docs = np.frombuffer(listed, "<u4")
