@@ -1,7 +1,7 @@
 """Benchmark decontamination: documents that hold a test item, but for a few edits.
 
-An item with k edits still has one of k + 1 pieces unchanged. So all items are cut into one piece
-more than their error budget, an automaton finds exact hits of all pieces in one run over a text, and
+An item with k edits still has one of k + 1 pieces unchanged. So all items, without openings that many
+of them share, are cut into one piece more than their error budget, an automaton finds exact hits of all pieces in one run over a text, and
 only the text around a hit is compared with the item, by Myers' bit-parallel edit distance.
 """
 
@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from os.path import commonprefix
 
 import ahocorasick
 import pyarrow as pa
@@ -28,6 +29,8 @@ MIN_CHARS = 20
 #: Between letters of scripts written without spaces (Thai to Khmer, kana, Han) a word may end anywhere.
 UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORD_EDGE = re.compile(f"^|$|(?<=[ {UNSPACED}])|(?=[ {UNSPACED}])")
+#: Items beyond which an opening that they share is common.
+COMMON = 16
 #: Bytes of items that one run over the documents looks for; more items take further runs.
 BLOCK_BYTES = 4 << 20
 
@@ -44,13 +47,28 @@ def allowed_edits(item: str) -> int:
     return len(item) // CHARS_PER_EDIT if len(item) >= MIN_CHARS else 0
 
 
-def pieces(item: str) -> list[tuple[int, str]]:
-    """The item cut into one piece more than its error budget, with the place of each."""
+def pieces(item: str, skipped: int = 0) -> list[tuple[int, str]]:
+    """What follows the skipped opening, cut into one piece more than the item's error budget, with their places."""
     n = allowed_edits(item) + 1
-    edges = [len(item) * i // n for i in range(n + 1)]
+    edges = [skipped + (len(item) - skipped) * i // n for i in range(n + 1)]
     return [(a, item[a:b]) for a, b in zip(edges, edges[1:])]
 
 
+def common_openings(items: list[str]) -> list[int]:
+    """How many characters of each item's opening to skip: what it shares with over COMMON others, up to half of it.
+
+    Any separate pieces serve to find an item, and those of a common opening would find all that share it.
+    """
+    order = sorted(range(len(items)), key=items.__getitem__)
+    shared = [len(commonprefix([items[a], items[b]])) for a, b in zip(order, order[COMMON:])]
+    skipped = [0] * len(items)
+    for place, at in enumerate(order):
+        around = shared[max(0, place - COMMON) : place + 1]
+        if len(items[at]) >= MIN_CHARS and around:
+            skipped[at] = min(max(around), len(items[at]) // 2)
+    return skipped
+
+
 def fewest_edits(item: str, text: str) -> int:
     """The smallest edit distance between the item and any stretch of the text (Myers' bit vectors)."""
     places: dict[str, int] = defaultdict(int)
@@ -74,8 +92,9 @@ def fewest_edits(item: str, text: str) -> int:
 def _automaton(items: tuple[tuple[int, str], ...]) -> ahocorasick.Automaton:
     """All pieces; the value of one is the list of (index of the item, place behind the piece)."""
     owners = defaultdict(list)
+    openings = common_openings([item for _, item in items])
     for index, (_, item) in enumerate(items):
-        for place, piece in pieces(item):
+        for place, piece in pieces(item, openings[index]):
             owners[piece].append((index, place + len(piece)))
     automaton = ahocorasick.Automaton()
     for piece, own in owners.items():

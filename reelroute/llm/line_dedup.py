@@ -110,6 +110,24 @@ def _updated_filters(filters: DataFrame, changes: DataFrame, n_shards: int) -> D
     return stored(groups.applyInPandas(update, "shard long, filter binary"), "line_filters")
 
 
+def _regrown(filters: DataFrame, repeated: DataFrame, n_shards: int) -> DataFrame:
+    """The filters, of which full ones are built anew from the repeated keys, twice as large as these need."""
+
+    def build(keys: pd.DataFrame) -> pd.DataFrame:
+        high, low = (keys[name].to_numpy(np.int64) for name in KEY.names)
+        own = CuckooFilter.sized(2 * len(keys))
+        own.insert(high >> 32 ^ low, low)
+        return pd.DataFrame({"shard": [keys["shard"].iloc[0]], "filter": [own.dumped()]})
+
+    is_full = F.substring("filter", 1, 1) == F.lit(b"\x01")
+    full = stored(filters.where(is_full).select("shard"), "full_filters")
+    if full.isEmpty():
+        return filters
+    keys = repeated.select(_shard(n_shards), "high", "low").join(full, "shard", "left_semi")
+    rebuilt = keys.groupBy("shard").applyInPandas(build, "shard long, filter binary")
+    return stored(filters.where(~is_full).unionByName(rebuilt), "line_filters")
+
+
 def index_lines(docs: DataFrame, min_docs: int = MIN_DOCS, doc_id: str = "doc_id", text: str = "text") -> LineIndex:
     """An index of all documents' lines. Rows with one doc_id are one document; a null doc_id doesn't count as one."""
     references = _references(docs, doc_id, text)
@@ -132,6 +150,7 @@ def _recounted(index: LineIndex, references: DataFrame, touched: DataFrame) -> L
     crossed = before.join(after, key, "left").withColumn("is", F.coalesce("is", F.lit(False))).filter("was != is")
     changes = crossed.select(*key, F.when(F.col("is"), 1).otherwise(-1).alias("change"))
     filters = _updated_filters(index.filters, changes, index.n_shards)
+    filters = _regrown(filters, counts.where(F.col("n_docs") >= index.min_docs), index.n_shards)
     return replace(index, references=references, counts=counts, filters=filters)
 
 

@@ -2,7 +2,8 @@
 
 All distinct pretokens of a batch lie end to end in one array of symbols. Each pass finds the
 lowest-ranked neighbouring pair of every pretoken and merges all these pairs at once; pretokens
-without a pair left drop out. The symbols that survive are the tokens.
+without a pair left drop out. The symbols that survive are the tokens. A very long pretoken would keep
+the passes going over all its symbols, so it is merged pair by pair, by a queue of ranks and positions.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from reelroute.llm.pretokens import pretokens
 from reelroute.llm.texts import flat, owners, sliced, summed
 
 _NONE = np.iinfo(np.int64).max
+#: Bytes beyond which a pretoken is merged pair by pair.
+LONG = 1000
 
 
 def byte_letters() -> list[str]:
@@ -40,6 +44,7 @@ class MergeTable:
     ranks: np.ndarray
     merged: np.ndarray
     of_byte: np.ndarray
+    by_pair: dict[int, tuple[int, int]]
     width: int
     special: tuple[str, ...]
 
@@ -56,12 +61,46 @@ def merge_table(tokenizer: str) -> MergeTable:
     merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
     special = tuple(token["content"] for token in content["added_tokens"])
     of_byte = np.array([vocab[letter] for letter in byte_letters()], np.int64)
-    return MergeTable(keys[order], order, merged[order], of_byte, width, special)
+    by_pair = dict(zip(keys.tolist(), enumerate(merged.tolist()), strict=True))
+    return MergeTable(keys[order], order, merged[order], of_byte, by_pair, width, special)
+
+
+def long_merged_length(symbols: list[int], table: MergeTable) -> int:
+    """How many symbols are left once no pair can be merged; a merge touches only the pairs beside it."""
+    n, width, by_pair = len(symbols), table.width, table.by_pair
+    behind, before, left = list(range(1, n + 1)), list(range(-1, n - 1)), n
+    pairs = (by_pair.get(a * width + b) for a, b in zip(symbols, symbols[1:]))
+    waiting = [pair[0] * n + at for at, pair in enumerate(pairs) if pair]
+    heapify(waiting)
+    while waiting:
+        rank, at = divmod(heappop(waiting), n)
+        other = behind[at]
+        pair = by_pair.get(symbols[at] * width + symbols[other]) if symbols[at] >= 0 and other < n else None
+        if pair is None or pair[0] != rank:
+            continue  # one of the two has been merged since
+        symbols[at], symbols[other] = pair[1], -1
+        behind[at] = further = behind[other]
+        left -= 1
+        if further < n:
+            before[further] = at
+            if new := by_pair.get(pair[1] * width + symbols[further]):
+                heappush(waiting, new[0] * n + at)
+        if before[at] >= 0 and (new := by_pair.get(symbols[before[at]] * width + pair[1])):
+            heappush(waiting, new[0] * n + before[at])
+    return left
 
 
 def merged_lengths(pieces: pa.Array, table: MergeTable) -> np.ndarray:
     """How many symbols are left of each piece once no pair can be merged."""
     sizes = pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
+    long = np.flatnonzero(sizes > LONG)
+    if len(long):
+        counts = np.zeros(len(pieces), np.int64)
+        short = sizes <= LONG
+        counts[short] = merged_lengths(pieces.filter(pa.array(short)), table)
+        for at in long.tolist():
+            counts[at] = long_merged_length(table.of_byte[np.frombuffer(pieces[at].as_py().encode(), np.uint8)].tolist(), table)
+        return counts
     raw = np.frombuffer(b"".join(pieces.cast(pa.binary()).to_pylist()), np.uint8)
     symbols, piece = table.of_byte[raw], owners(sizes)
     counts = sizes.copy()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelroute.llm import decontamination, line_dedup, quality_rules, simhash
 from reelroute.llm.components import components
@@ -102,6 +105,17 @@ def test_line_dedup_and_its_reversal(spark, sf001):
     assert _dedup(empty, line_dedup.index_lines(empty)) == []
 
 
+def test_filters_grow_with_the_index(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MIN_SHARDS", 4)
+    lines = lambda begin, end: "\n".join(f"A line that many documents hold, number {i}." for i in range(begin, end))
+    docs = lambda ids, begin, end: spark.createDataFrame([(i, lines(begin, end)) for i in ids], "doc_id long, text string")
+    index = line_dedup.index_lines(docs(range(3), 0, 8))
+    grown = line_dedup.insert_documents(index, docs(range(10, 13), 8, 3000))
+    assert grown.filters.where(F.substring("filter", 1, 1) == F.lit(b"\x01")).isEmpty()
+    own = docs([1, 2], 0, 8).unionByName(docs([11, 12], 8, 3000))
+    assert [row.n_dropped for row in line_dedup.drop_repeated_lines(own, grown).orderBy("doc_id").collect()] == [8, 0, 2992, 0]
+
+
 @settings(max_examples=30, deadline=None)
 @given(seed=st.integers(0, 10**6), n=st.integers(0, 400))
 def test_cuckoo_filter(seed, n):
@@ -202,6 +216,34 @@ def test_leaks_with_and_without_edits(spark):
     assert pa.array([""]).equals(decontamination.plain(pa.array(["  -- "])))
 
 
+def _leaks(text: str, items: tuple[tuple[int, str], ...]) -> dict[int, int]:
+    """The items in a text, by comparing each with all of it."""
+    edits = {number: decontamination.fewest_edits(item, text) for number, item in items}
+    return {number: edits[number] for number, item in items if edits[number] <= decontamination.allowed_edits(item)}
+
+
+def test_search_finds_what_comparing_all_finds():
+    rng = random.Random(4)
+    some = lambda n: " ".join(rng.choice(["sea", "wind", "boats", "harbour", "of", "a", "night"]) for _ in range(n))
+    opening = "which of the following statements about the sea is right "
+    items = tuple((i, (opening if i % 2 else "") + some(rng.randint(6, 20))) for i in range(80))
+    for _ in range(60):
+        letters = list(f"{some(5)} {rng.choice(items)[1]} {some(5)} {rng.choice(items)[1]} {opening}")
+        for _ in range(rng.randint(0, 12)):
+            letters[rng.randrange(len(letters))] = rng.choice(["", "x", "sx"])
+        text = "".join(letters)
+        assert decontamination.leaks(text, items) == _leaks(text, items)
+
+
+def test_common_openings_cost_nothing():
+    opening = "which of the following statements about the history of the harbour is right "
+    items = tuple((i, f"{opening}number {i * 7919} of the list or number {i * 104729} of it as the book has it") for i in range(8000))
+    decontamination.leaks("", items)
+    begun = time.perf_counter()
+    assert decontamination.leaks(f"before {opening} nothing of the kind", items) == {}
+    assert time.perf_counter() - begun < 0.5
+
+
 def test_short_items_and_items_without_number(spark):
     texts = {1: "Who wrote Emma? Austen.", 2: "Who wrote Emmanuel?", 3: "他问光合作用是什么，没人回答。", 4: "Who wrot Emma?", 5: "A whole sentence that has no number."}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")

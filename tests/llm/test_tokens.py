@@ -50,6 +50,13 @@ def test_counts_equal_the_library(texts):
     assert got.tolist() == [len(each.ids) for each in Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("word", ["ab" * 3000, "a" * 5001, "".join(chr(97 + i * i % 26) for i in range(9000)), "é日" * 900, "x" * 1001 + " y"])
+def test_counts_of_long_words(word):
+    content = _file("byte_bpe_50k.json").decode()
+    got = token_counts.count_tokens(pa.array([word, "a b"]), token_counts.merge_table(content)).tolist()
+    assert got == [len(each.ids) for each in Tokenizer.from_str(content).encode_batch([word, "a b"], add_special_tokens=False)]
+
+
 @settings(max_examples=100, deadline=None)
 @given(texts=some_texts)
 def test_ids_equal_the_library_and_decode(texts):
