@@ -21,7 +21,7 @@ NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Clock-style duration: optional "N days " prefix, hours, minutes, optional seconds with fraction.
-CLOCK_DURATION = r"^ *(?:[0-9]+ days?,? +)?[0-9]+:[0-9]{1,2}(?::[0-9]{1,2}(?:\.[0-9]+)?)? *\z"
+CLOCK_DURATION = r"^ *(?:[0-9]+ days? +)?[0-9]+:[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)? *\z"
 
 
 def digits_to_int(col: Column) -> Column:

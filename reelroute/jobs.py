@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelroute.plans import fare_model, film_insights, films, flight_insights, flights, ingest
+from reelroute.plans import fare_model, fare_watch, film_insights, film_updates, films, flight_insights, flights, ingest
 from reelroute.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -21,7 +21,9 @@ def _collect(*modules) -> dict[str, Job]:
     return found
 
 
-JOBS: dict[str, Job] = _collect(films, film_insights, flights, flight_insights, ingest, fare_model, streaming)
+JOBS: dict[str, Job] = _collect(
+    films, film_insights, film_updates, flights, flight_insights, fare_watch, ingest, fare_model, streaming
+)
 
 
 def _written(job: Job, write: Callable[[DataFrame, str], None]) -> Callable[[SparkSession, str, str], None]:
@@ -37,6 +39,7 @@ OWN_FORMATS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "market_structure": _written(flights.market_structure_job, flights.write_routes),
     "ingest_score_api": ingest.write_score_ingest,
     "rejected_score_lines": _written(film_insights.rejected_score_lines_job, film_insights.write_rejected_lines),
+    "refresh_film_dataset": _written(film_updates.refresh_film_dataset_job, film_updates.write_refreshed_films),
     "film_dataset_from_files": film_insights.write_film_dataset,
     "clean_itineraries": flight_insights.write_clean_itineraries,
 }

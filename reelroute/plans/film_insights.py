@@ -14,6 +14,8 @@ from reelroute.sources.files import read_table
 from reelroute.sources.responses import parse_score_responses
 
 TOP_SCORE = 3
+#: Text in round brackets, which may hold further ones up to three deep.
+IN_BRACKETS = r"\((?:[^()]|\((?:[^()]|\([^()]*\))*\))*\)"
 #: Columns of the metadata export, in file order.
 META_COLUMNS = (
     "_c0", "Title", "Year", "Rated", "Released", "Runtime", "Genre", "Director", "Writer", "Actors", "Plot",
@@ -108,7 +110,7 @@ def scores_by_filmmaker(joined: DataFrame) -> DataFrame:
     Notes in round brackets behind a name, such as the kind of a writing credit, are not part of it.
     """
     def credits(role: str) -> Column:
-        names = listed_names(F.regexp_replace(role, r"\([^()]*\)", ""))
+        names = listed_names(F.regexp_replace(role, IN_BRACKETS, ""))
         return F.transform(names, lambda name: F.struct(name.alias("name"), F.lit(role).alias("role")))
 
     none = F.array().cast("array<struct<name:string,role:string>>")

@@ -19,7 +19,7 @@ DOUBLE_COLUMNS = ("baseFare", "totalFare", "seatsRemaining", "totalTravelDistanc
 SEGMENT_COLUMNS = tuple(c for c in ITINERARY_COLUMNS if c.startswith("segments"))
 
 _NUMBER = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
-_DURATION = r"^ *(?:([0-9]+) days?,? +)?([0-9]+):([0-9]{1,2})(?::([0-9]{1,2}(?:\.[0-9]+)?))? *$"
+_DURATION = r"^ *(?:([0-9]+) days? +)?([0-9]+):([0-5][0-9])(?::([0-5][0-9](?:\.[0-9]+)?))? *$"
 
 
 def flag(col: str) -> str:

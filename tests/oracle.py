@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -34,6 +35,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is date:
+        return datetime(v.year, v.month, v.day)
     return v
 
 

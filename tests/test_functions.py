@@ -102,9 +102,9 @@ def test_dates_and_days_between(spark):
 
 
 def test_duration_seconds(spark):
-    values = ["2:29:00", "2:29", "PT2H29M", "2h 29m", "1 days 02:00:00", "0:00:01.5", None]
+    values = ["2:29:00", "2:29", "PT2H29M", "2h 29m", "1 days 02:00:00", "0:00:01.5", None, "2:5", "1:75", "2 days, 3:00", "1:00:60"]
     got = column(one_col(spark, values), duration_seconds(F.col("x")))
-    assert got == [8940.0, 8940.0, None, None, 93600.0, 1.5, None]
+    assert got == [8940.0, 8940.0, None, None, 93600.0, 1.5, None, None, None, None, None]
 
 
 def test_list_helpers(spark):
