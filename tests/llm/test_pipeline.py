@@ -11,17 +11,18 @@ from reelroute.session import stored
 from tests.llm import odd
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
-#: A made-up article of many different sentences, and a made-up benchmark item.
-ARTICLE = "\n".join(
-    f"On day {i} the {a} crossed the {b} bay, and the harbour master wrote {a} number {i * 37} into the long grey book."
-    for i, (a, b) in enumerate((a, b) for a in ("ferry", "barge", "tug", "yawl") for b in ("upper", "lower", "inner"))
-)
+#: A made-up benchmark item.
 ITEM = "Which of the four ships in the story was the last one to leave the inner harbour before the storm broke?"
 
 
+def _article(first: int) -> str:
+    """Twelve lines of words that no other article has."""
+    return "\n".join(" ".join(f"word{first + 14 * line + nth}" for nth in range(14)) + "." for line in range(12))
+
+
 def test_stages_keep_clean_documents_and_drop_the_others(spark, scratch):
     docs = odd.documents(spark).select("doc_id", "text", "source", "n_chars")
-    told = [(101, ARTICLE), (102, ARTICLE), (103, f"{ARTICLE[:700]}.\n{ITEM}"), (104, ARTICLE.replace("harbour", "river").replace("book", "ledger").replace("day", "night"))]
+    told = [(101, _article(0)), (102, _article(0)), (103, f"{_article(1000)}\n{ITEM}"), (104, _article(2000))]
     more = spark.createDataFrame([(i, text, "s", "9") for i, text in told], docs.schema)
     docs = docs.unionByName(more).selectExpr("doc_id", "text", "'en' as lang", "source", "n_chars")
     spark.createDataFrame([(1, ITEM), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
