@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelroute.plans import fare_model, fare_watch, film_insights, film_updates, films, flight_insights, flights, ingest
+from reelroute.plans import fare_model, fare_watch, film_insights, film_updates, films, flight_insights, flights, ingest, itinerary_repair, score_effects
 from reelroute.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -22,7 +22,7 @@ def _collect(*modules) -> dict[str, Job]:
 
 
 JOBS: dict[str, Job] = _collect(
-    films, film_insights, film_updates, flights, flight_insights, fare_watch, ingest, fare_model, streaming
+    films, film_insights, film_updates, flights, flight_insights, fare_watch, ingest, fare_model, itinerary_repair, score_effects, streaming
 )
 
 
@@ -42,4 +42,5 @@ OWN_FORMATS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "refresh_film_dataset": _written(film_updates.refresh_film_dataset_job, film_updates.write_refreshed_films),
     "film_dataset_from_files": film_insights.write_film_dataset,
     "clean_itineraries": flight_insights.write_clean_itineraries,
+    "repair_itineraries": _written(itinerary_repair.repair_itineraries_job, itinerary_repair.write_repaired_itineraries),
 }

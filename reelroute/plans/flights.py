@@ -31,8 +31,8 @@ FIGURE_ROWS = "array<struct<section:string,metric:string,subject:string,value:do
 # ---------------------------------------------------------------- typed load
 
 
-def load_itineraries(raw: DataFrame) -> DataFrame:
-    """One typed row per raw row: dates, flags, fares, seats, duration, distance and leg count."""
+def load_itineraries(raw: DataFrame, *more: Column) -> DataFrame:
+    """One typed row per raw row: dates, flags, fares, seats, duration, distance and leg count, then ``more``."""
     return raw.select(
         F.col("legId").alias("leg_id"),
         q.date_value(raw, "searchDate").alias("search_date"),
@@ -48,6 +48,7 @@ def load_itineraries(raw: DataFrame) -> DataFrame:
         duration_seconds(F.col("travelDuration")).alias("duration_seconds"),
         q.numeric(raw, "totalTravelDistance").alias("total_travel_distance"),
         count_elements(F.col("segmentsAirlineCode")).alias("leg_count"),
+        *more,
     )
 
 

@@ -81,14 +81,14 @@ def _describe(x: str, prefix: str) -> str:
     )
 
 
-LOAD_ITINERARIES_SQL = f"""
-SELECT legId AS leg_id, {day('searchDate')} AS search_date, {day('flightDate')} AS flight_date,
+TYPED_COLUMNS = f"""legId AS leg_id, {day('searchDate')} AS search_date, {day('flightDate')} AS flight_date,
     startingAirport AS starting_airport, destinationAirport AS destination_airport,
     {flag('isBasicEconomy')} AS is_basic_economy, {flag('isRefundable')} AS is_refundable,
     {flag('isNonStop')} AS is_non_stop, {num('baseFare')} AS base_fare, {num('totalFare')} AS total_fare,
     {num('seatsRemaining')} AS seats_remaining, {duration('travelDuration')} AS duration_seconds,
-    {num('totalTravelDistance')} AS total_travel_distance, {legs('segmentsAirlineCode')} AS leg_count
-FROM itineraries"""
+    {num('totalTravelDistance')} AS total_travel_distance, {legs('segmentsAirlineCode')} AS leg_count"""
+
+LOAD_ITINERARIES_SQL = f"SELECT {TYPED_COLUMNS}\nFROM itineraries"
 
 _COUNTS_CTE = """
 carrier_counts AS (
