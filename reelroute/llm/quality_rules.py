@@ -2,8 +2,11 @@
 
 A line fails for its punctuation (it is a short fragment without an end mark, or symbols and
 exclamation marks stand at a large share of its words), as navigation (separators between a few
-words each), or as boilerplate (a legal or site phrase in a short line, or words that mostly repeat
+words each), or as boilerplate (a legal or site phrase in a short passage, or words that mostly repeat
 what the text has said before). Whoever loses more than half of the text was not prose.
+
+Short lines are judged with their passage: the lines around them up to an end mark at a line's end or
+an empty line. So prose wrapped at a fixed width, verse and headings stay, and lists of links go.
 """
 
 from __future__ import annotations
@@ -23,8 +26,10 @@ from reelroute.llm.texts import codes, flat, owners, repeats, sliced, summed, wo
 MIN_WORDS, MAX_REPEATED = 50, 50
 #: Largest percentage of a document's word characters that failing lines may take with them.
 MAX_LOST = 50
-#: Words below which a line without an end mark is a fragment, and below which a phrase condemns a line.
+#: Words below which a line without an end mark is a fragment, and below which a phrase condemns a passage.
 FRAGMENT_WORDS, PHRASE_WORDS = 10, 25
+#: Mean words of a passage's lines, none counted above FRAGMENT_WORDS, from which its fragments stay.
+PASSAGE_WORDS = 5
 #: Symbols, and exclamation marks with them, per hundred words of a line.
 MAX_MARKS = 30
 #: Separators of menus and breadcrumbs, per hundred words of a line.
@@ -37,7 +42,8 @@ END_MARK = r"[.!?…:;。！？؟۔।][\"'”’»)\]]*\s*$"
 #: Phrases of licences, cookie notices and site chrome.
 PHRASES = (
     r"(?i)all rights reserved|licensed under|under the [\w ]+ license|©|copyright|privacy policy|"
-    r"terms of (use|service)|cookies?\b|subscribe|newsletter|sign (in|up)\b|log ?in\b|click here|"
+    r"terms of (use|service)|(uses?|accept|enable|allow|our) (all )?cookies\b|cookie (policy|notice|settings|consent)|"
+    r"subscribe|newsletter|sign (in|up)\b|log ?in\b|click here|"
     r"enable javascript|read more|share (this|on)\b"
 )
 
@@ -75,6 +81,12 @@ def _repeated_words(ids: np.ndarray, text: np.ndarray, n_known: int) -> tuple[np
     return marks, again
 
 
+def _passages(text: np.ndarray, has_words: np.ndarray, ended: np.ndarray) -> np.ndarray:
+    """The number of each line's passage: neighbouring lines of one text, of which only the last has an end mark."""
+    goes_on = (text[1:] == text[:-1]) & ~ended[:-1] & has_words[1:] & has_words[:-1]
+    return np.cumsum(np.append(False, ~goes_on))[: len(text)]
+
+
 def judge(texts: pa.Array) -> pa.Array:
     """The measures, the verdict and the cleaned text of each text, as a VERDICT."""
     n = len(texts)
@@ -90,11 +102,15 @@ def judge(texts: pa.Array) -> pa.Array:
     again, _ = repeats(codes(lines)[0], text)
 
     shouts = symbols + _counted(lines, "!")
-    fragment = (line_words < FRAGMENT_WORDS) & ~_marked(lines, END_MARK)
+    ended = _marked(lines, END_MARK)
+    passage = _passages(text, has_words, ended)
+    n_passages = int(passage[-1]) + 1 if len(passage) else 0
+    breadth = summed(np.minimum(line_words, FRAGMENT_WORDS), passage, n_passages) / np.bincount(passage, minlength=n_passages)
+    fragment = (line_words < FRAGMENT_WORDS) & ~ended & (breadth < PASSAGE_WORDS)[passage]
     punctuation = fragment | (100 * shouts > MAX_MARKS * line_words)
     navigation = 100 * _counted(lines, SEPARATORS) > MAX_SEPARATORS * line_words
     repetition = 2 * summed(said_before, line, len(lines)) > line_words
-    boilerplate = (_marked(lines, PHRASES) & (line_words < PHRASE_WORDS)) | repetition
+    boilerplate = (_marked(lines, PHRASES) & (summed(line_words, passage, n_passages) < PHRASE_WORDS)[passage]) | repetition
     fails = has_words & (punctuation | navigation | boilerplate)
 
     n_words, word_chars = summed(line_words, text, n), summed(chars, text, n)

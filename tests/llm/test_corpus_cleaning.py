@@ -6,6 +6,7 @@ import random
 import re
 import time
 from collections import Counter, defaultdict
+from textwrap import wrap
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,20 @@ def test_first_copy_of_a_repeated_line_stays():
     assert row["cleaned"].split("\n") == [*own[:3], refrain, *own[3:]]
 
 
+def test_line_breaks_do_not_decide_over_prose():
+    rng = np.random.default_rng(5)
+    sentence = lambda n: " ".join("".join(rng.choice(list("aeinorst"), rng.integers(1, 11))) for _ in range(n)).capitalize() + "."
+    prose = " ".join(sentence(n) for n in rng.integers(4, 30, 60))
+    verse = "\n".join(sentence(7).strip(".") for _ in range(24))
+    # made-up recipe
+    recipe = "\n".join(f"{sentence(4).strip('.')}, then put the cookies aside for {n} minutes." for n in range(20))
+    told = [prose, *("\n".join(wrap(prose, width)) for width in (50, 60, 72)), verse, f"Baking\n{recipe}"]
+    for text, row in zip(told, quality_rules.judge(pa.array(told)).to_pylist(), strict=True):
+        assert row["kept"] and row["cleaned"] == text
+    menu = "Home\nAbout us\nLatest news\nContact\nWe use cookies.\n\n"
+    assert quality_rules.judge(pa.array([menu + prose])).to_pylist()[0]["cleaned"].strip() == prose
+
+
 def _without_repeated_lines(rows: list[tuple[int | None, str]]) -> list[tuple]:
     key = lambda line: _lower(line.strip(SPACES))
     holders = defaultdict(set)
