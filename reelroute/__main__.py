@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import argparse
 import sys
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from reelroute.jobs import JOBS, OWN_FORMATS
-from reelroute.session import checkpoint_root, local_session
+from reelroute.session import local_session, new_folder, temporary_folders
 from reelroute.sources.files import write_csv
 from reelroute.sources.imports import import_files
 
@@ -39,16 +38,17 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"only these jobs have a format of their own: {', '.join(OWN_FORMATS)}")
     owned = SparkSession.getActiveSession() is None
     spark = local_session(args.cores)
-    tables = args.tables
-    if args.files:
-        tables = f"{checkpoint_root(spark)}/tables-{uuid4().hex}"
-        import_files(spark, args.files, tables)
-    if args.format == "own":
-        OWN_FORMATS[args.job](spark, tables, args.out)
-    elif args.format == "csv":
-        write_csv(JOBS[args.job](spark, tables), args.out)
-    else:
-        JOBS[args.job](spark, tables).write.parquet(args.out)
+    with temporary_folders(spark):
+        tables = args.tables
+        if args.files:
+            tables = new_folder(spark, "tables")
+            import_files(spark, args.files, tables)
+        if args.format == "own":
+            OWN_FORMATS[args.job](spark, tables, args.out)
+        elif args.format == "csv":
+            write_csv(JOBS[args.job](spark, tables), args.out)
+        else:
+            JOBS[args.job](spark, tables).write.parquet(args.out)
     if owned:
         spark.stop()
     return 0

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from reelroute.__main__ import main
 from reelroute.plans import films, flights
+from reelroute.session import checkpoint_root, new_folder, stored, temporary_folders
 from reelroute.sources.files import read_table, text_lines
 
 
@@ -25,3 +28,18 @@ def test_command_line_writes_the_result(spark, sf0001, scratch):
     written = spark.read.parquet(out)
     expected = flights.market_structure_job(spark, sf0001)
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+
+
+def test_jobs_leave_no_intermediate_data(spark, sf0001, scratch):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    for job in ("itineraries_with_market", "streaming_market_structure"):
+        assert main(["run", job, "--tables", sf0001, "--out", os.path.join(scratch, job)]) == 0
+    with pytest.raises(ZeroDivisionError), temporary_folders(spark):
+        with temporary_folders(spark):
+            new_folder(spark, "never_written")
+        assert stored(spark.range(3), "numbers").count() == 3
+        1 / 0
+    assert set(os.listdir(root)) == before
+    stored(spark.range(3), "numbers")
+    assert len(os.listdir(root)) == len(before) + 1
