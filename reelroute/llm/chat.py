@@ -91,9 +91,10 @@ def canonical_turns(data: DataFrame, conversation: str) -> DataFrame:
     """The turns of a table of any known layout as (conv_id, turn, role, text).
 
     ``conversation`` names the column that identifies a conversation. Null texts and roles become
-    empty. Columns outside the layout are left out.
+    empty. A null or empty list of turns gives one row without turn, role and text, which stands for a
+    conversation without turns. Columns outside the layout are left out.
     """
-    layout, own = layout_of(data.schema), F.col(conversation).alias("conv_id")
+    layout, own, is_turn = layout_of(data.schema), F.col(conversation).alias("conv_id"), F.lit(True)
     if layout.rows:
         turns = data.select(own, *(F.col(column).alias(name) for column, name in zip(layout.rows, ("turn", "role", "text"), strict=True)))
     else:
@@ -104,10 +105,10 @@ def canonical_turns(data: DataFrame, conversation: str) -> DataFrame:
             listed = F.array(*(
                 F.struct(F.lit(role).alias("role"), _joined(columns).alias("text")) for role, columns in layout.texts
             ))
-        turns = data.select(own, F.posexplode(listed).alias("turn", "item")).select("conv_id", "turn", "item.*")
+        turns = data.select(own, F.posexplode_outer(listed).alias("turn", "item")).select("conv_id", "turn", "item.*")
         names = F.create_map(*(F.lit(x) for pair in ROLE_NAMES.items() for x in pair))
-        turns = turns.withColumn("role", F.coalesce(names[F.col("role")], "role"))
-    return turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+        turns, is_turn = turns.withColumn("role", F.coalesce(names[F.col("role")], "role")), F.col("turn").isNotNull()
+    return turns.select("conv_id", "turn", *(F.when(is_turn, F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")))
 
 
 def _joined(columns: tuple[str, ...]) -> Column:
@@ -128,13 +129,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """One row per conversation: conv_id, formatted, and loss_spans, where the assistant's texts stand.
 
     Turns stand in the order of turn (nulls first), role, text; repeated rows are turns of their own,
-    and turns without a conv_id form one conversation. A span is the begin and the end of a text in
+    and turns without a conv_id form one conversation. Rows without a role are no turns. A span is the begin and the end of a text in
     characters from 0. A conversation is one text, so its turns meet in one task.
     """
     text, reply = escaped(F.col("text")), F.col("role") == ASSISTANT
     prompt = F.concat(F.lit(PROMPT), escaped(F.col("role")), F.lit(ROLE), text, F.lit(PROMPT_END))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    placed = turns.withColumn("piece", F.when(reply, F.concat(text, F.lit(END))).otherwise(prompt)).select(
+    piece = F.when(F.col("role").isNull(), "").when(reply, F.concat(text, F.lit(END))).otherwise(prompt)
+    placed = turns.withColumn("piece", piece).select(
         "conv_id", "piece", reply.alias("reply"), F.row_number().over(order).alias("place"),
         (F.sum(F.char_length("piece")).over(order.rowsBetween(Window.unboundedPreceding, 0)) + len(BEGIN)).alias("to"),
     )

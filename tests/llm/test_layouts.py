@@ -46,6 +46,14 @@ def test_layouts_become_the_same_turns(spark, row, schema):
     assert [(turn.role, turn.text) for turn in turns] == [("user", "Hi"), ("assistant", "Yo")]
 
 
+def test_conversations_without_turns(spark):
+    rows = [(1, None), (2, []), (3, [None]), (4, [("assistant", "Yo")])]
+    turns = chat.canonical_turns(spark.createDataFrame(rows, "id long, messages array<struct<role string, content string>>"), "id")
+    told = chat.format_conversations(turns).select("conv_id", "loss_spans", chat.read_turns(F.col("formatted")).alias("turns"))
+    got = {row.conv_id: ([tuple(turn) for turn in row.turns], len(row.loss_spans)) for row in told.collect()}
+    assert got == {1: ([], 0), 2: ([], 0), 3: ([("", "")], 0), 4: ([("assistant", "Yo")], 1)}
+
+
 def test_unknown_layout(spark):
     with pytest.raises(ValueError, match="no known layout"):
         chat.canonical_turns(spark.range(1), "id")
