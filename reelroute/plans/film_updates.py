Refreshed films: compare each film's rows in a window instead of a self-join

Symptom: refresh_film_dataset shuffled more than twice its input and read most of its shuffled data a second time.
Evidence: the joined rows were summed up per film and joined back to themselves. That join shuffled all columns again (19 of 68 MB), as its null-safe key didn't match the partitioning by film number, and both branches read the films and metadata.
Fix: a window over the film number tells whether a film was known, delivered or changed. It uses the partitioning that the rows already have; rows without a number still count as one film.
Effect: at 1 GB of input CPU 482 -> 420 s, shuffle 0.71 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 270 -> 237 MB; at 6 GB of input CPU 1029 -> 902 s, shuffle 4.25 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 277 -> 243 MB; with hot keys, at 1 GB of input CPU 503 -> 369 s, shuffle 0.71 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 270 -> 237 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelroute.operators.cleaning import field, valid_score_record, with_fields
@@ -47,10 +47,11 @@ def refresh_films(old: DataFrame, delivered: DataFrame) -> DataFrame:
         delivered.select("*", F.lit(False).alias("was"), F.lit(True).alias("is"))
     )
     rows = both.groupBy(*columns).agg(F.bool_or("was").alias("was"), F.bool_or("is").alias("is"))
-    films = rows.groupBy(F.col("imdb_id").alias("_film")).agg(
-        F.bool_or("was").alias("known"), F.bool_or("is").alias("delivered"), F.bool_and(F.col("was") == F.col("is")).alias("same")
-    )
-    told = rows.join(films, F.col("imdb_id").eqNullSafe(F.col("_film"))).where("is or not delivered")
+    film = Window.partitionBy("imdb_id")
+    told = rows.select(
+        "*", F.bool_or("was").over(film).alias("known"), F.bool_or("is").over(film).alias("delivered"),
+        F.bool_and(F.col("was") == F.col("is")).over(film).alias("same"),
+    ).where("is or not delivered")
     change = F.when(~F.col("known"), "added").when(~F.col("delivered"), "kept").when(F.col("same"), "unchanged").otherwise("changed")
     return told.select(*columns, change.alias("change"))
 

@@ -49,3 +49,22 @@ def test_refreshed_films(spark, sf0001):
     ]
     again = film_updates.refresh_films(got.drop("change"), new)
     assert {row.change for row in again.collect()} == {"kept", "unchanged"}
+
+
+def test_rows_without_a_film_number_are_refreshed_as_one_film(spark):
+    schema = "imdb_id string, title string, rating double"
+    nan = float("nan")
+    old = spark.createDataFrame([(None, "A", 1.0), (None, "A", 1.0), (None, None, None), ("", "A", 0.0), ("5", "A", nan), ("6", None, None)], schema)
+    new = spark.createDataFrame([(None, "B", 1.0), (None, "A", 1.0), ("", "A", -0.0), ("5", "A", nan), ("5", "A", nan)], schema)
+    told = lambda refreshed: sorted(str(tuple(row)) for row in refreshed.collect())
+    assert told(film_updates.refresh_films(old, new)) == sorted(map(str, [
+        (None, "A", 1.0, "changed"), (None, "B", 1.0, "changed"), ("", "A", 0.0, "unchanged"), ("5", "A", nan, "unchanged"), ("6", None, None, "kept"),
+    ]))
+    assert told(film_updates.refresh_films(old, new.limit(0))) == sorted(map(str, [
+        (None, "A", 1.0, "kept"), (None, None, None, "kept"), ("", "A", 0.0, "kept"), ("5", "A", nan, "kept"), ("6", None, None, "kept"),
+    ]))
+
+
+def test_refreshing_joins_no_more_than_the_metadata(spark, sf0001):
+    plan = film_updates.refresh_film_dataset_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join ") == 2
